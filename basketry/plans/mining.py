@@ -298,7 +298,7 @@ class LevelMiner:
             occ = gen.where(F.size("rest") > 0).join(cand.select(*self.g, "itemset"), [*self.g, "itemset"], "left_semi")
         return self._write_level(k, cand, occ)
 
-    # ------------------------------------------------------------------ driver
+    # ------------------------------------------------------------------ run
     def _stat_from_table(self, k: int) -> dict:
         row = self._stored(k, "cand").agg(
             F.count(F.lit(1)).alias("candidates"),
