@@ -254,8 +254,21 @@ class LevelMiner:
         return with_stats.where(F.col("_nfs") >= k - 1)
 
     # ------------------------------------------------------------------ levels
+    def _stored_pairs(self) -> DataFrame:
+        """The distinct pairs of the run, computed once and kept as a table.
+
+        Level 1 reads them twice (counts and baskets); storing them means the
+        input plan (joins, parsing, deduplication) runs once.
+        """
+        path = f"{self.root}/pairs"
+        try:
+            self.spark.read.text(f"{path}/_SUCCESS").schema
+        except Exception:
+            distinct_pairs(self.pairs, self.g).write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
+
     def _level_one(self) -> dict:
-        dp = distinct_pairs(self.pairs, self.g)
+        dp = self._stored_pairs()
         counts = dp.groupBy(*self.g, "item").agg(F.count(F.lit(1)).alias("support"))
         cand = self._restricted(
             self._thresholded(counts).select(*self.g, F.array("item").alias("itemset"), "support", "is_frequent"),
