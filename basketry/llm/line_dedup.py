@@ -6,7 +6,7 @@
    choice a matter of content and costs a sixth of hashing all of them.
 3. Lines that share any hash of their signatures meet in a bucket, where
    each is a candidate for the bucket's first and last line.
-4. For every candidate pair the exact Jaccard similarity of all character
+4. For a candidate pair the exact Jaccard similarity of all character
    shingles decides.
 5. Linked lines form components, and each component keeps one line: the first
    in the document with the smallest id.
@@ -21,12 +21,14 @@ from basketry.llm.components import connected_components
 from basketry.llm.frames import bound, stored
 
 #: Characters of a shingle that is compared, and of one that is hashed into a signature.
-SHINGLE, SAMPLE = 5, 12
+SHINGLE, SAMPLE = 5, 20
 #: Hashes of a signature; each is a band of its own.
-BANDS = 6
+BANDS = 4
 SIMILARITY = 0.8
 #: Shorter lines are always kept.
 MIN_WORDS = 5
+#: Words of 64 bits in the map that finds the lines to compare: 2 MB.
+MAP_WORDS = 1 << 18
 
 _NO_ID = 2**63 - 1
 
@@ -43,7 +45,7 @@ def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
 
 def signature(line: Column) -> Column:
     """The smallest hashes of the shingles at word starts; a short line is one shingle."""
-    found = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"(?= (.{{{SAMPLE}}}))"), F.lit(1))
+    found = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"(?= (.{{{SHINGLE},{SAMPLE}}}))"), F.lit(1))
     hashes = F.transform(found, lambda s: F.xxhash64(s))
     return bound(hashes, lambda h: F.when(F.size(h) > 0, F.slice(F.sort_array(F.array_distinct(h)), 1, BANDS)).otherwise(F.array(F.xxhash64(line))))
 
@@ -64,29 +66,41 @@ def jaccard(x: Column, y: Column) -> Column:
     ))
 
 
-def similar_lines(lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` between similar lines; ``lines`` has ``id`` (long), equal for equal lines, and ``line``."""
-    banded = stored(lines.select("id", F.explode(signature(F.col("line"))).alias("band")), "line-bands")
-    buckets = (
-        banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    )
-    pairs = (
-        banded.join(buckets, "band")
-        .select("id", F.explode(F.array("first", "last")).alias("other"))
-        .where("id <> other")
-        .select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-        .distinct()
-    )
-    pairs = stored(pairs, "line-pairs")
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(lines.join(wanted, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
-    size = F.length("line")
-    both = (
-        pairs.join(texts.select(F.col("id").alias("a"), F.col("line").alias("x"), size.alias("m")), "a")
-        .join(texts.select(F.col("id").alias("b"), F.col("line").alias("y"), size.alias("n")), "b")
-        .where(F.least("m", "n") >= similarity * F.greatest("m", "n") - SHINGLE)
+def _may_hold(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows whose ``id`` may be among ``ids``: a bit map of fixed size drops most others without a shuffle."""
+    word, bit = F.pmod(F.shiftright("id", 6), F.lit(MAP_WORDS)), F.col("id").bitwiseAND(63).cast("int")
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits"))
+    return rows.join(F.broadcast(words), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
+
+
+def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
+    """Links ``(a, b)`` between similar lines.
+
+    ``known`` has one row per distinct line, with its ``id`` (long) and ``signature``;
+    ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is compared
+    with the smallest one that it meets in any bucket; only if those two differ, it is
+    compared with the first and last lines of all its buckets.
+    """
+    banded = known.select("id", F.explode("signature").alias("band"))
+    buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
+    met = stored(
+        banded.join(buckets, "band").groupBy("id").agg(F.min("first").alias("least"), F.collect_set("first").alias("firsts"), F.collect_set("last").alias("lasts")),
+        "line-buckets",
     )
-    return both.where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b")
+    others = met.select("id", "least", F.explode(F.array_union("firsts", "lasts")).alias("other"))
+    wanted = others.select(F.explode(F.array("id", "other")).alias("id")).distinct()
+    texts = stored(_may_hold(lines, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        size = F.length("line")
+        x, y = texts.select(F.col("id").alias("a"), F.col("line").alias("x"), size.alias("m")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"), size.alias("n"))
+        near = F.least("m", "n") >= similarity * F.greatest("m", "n") - SHINGLE
+        return pairs.join(x, "a").join(y, "b").select("a", "b", (near & (jaccard(F.col("x"), F.col("y")) >= similarity)).alias("similar"))
+
+    first = stored(compared(met.where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b"))), "line-pairs")
+    unlike = first.where("not similar").select(F.col("a").alias("id"))
+    more = others.where("other <> id and other <> least").join(unlike, "id", "left_semi").select(F.col("id").alias("a"), F.col("other").alias("b"))
+    return first.union(compared(more)).where("similar").select("a", "b")
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -99,8 +113,11 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     and a text may become empty.
     """
     lines = _lines(docs, id_column, text).withColumn("id", F.xxhash64("line"))
-    known = stored(lines.groupBy("id").agg(F.min("owner").alias("owner"), F.count("*").alias("n")), "lines")
-    groups = connected_components(similar_lines(lines.select("id", "line")))
+    signed = lines.select("id", "owner", signature(F.col("line")).alias("signature"))
+    known = stored(
+        signed.groupBy("id").agg(F.min("owner").alias("owner"), F.count("*").alias("n"), F.first("signature").alias("signature")), "lines"
+    )
+    groups = connected_components(similar_lines(known, lines.select("id", "line")))
     grouped = known.join(groups, known.id == groups.node, "left").select(
         "id", F.coalesce("component", "id").alias("component"), "owner", "n"
     )
