@@ -90,6 +90,8 @@ def host_priors(rows: DataFrame, languages: list[str], declared: str, host: str,
         (F.coalesce(F.col(suffix), F.lit("")) if suffix else F.lit("")).alias("suffix"),
         F.col(declared).alias("lang"),
     )
+    if not languages:
+        return wanted.select("host", "suffix", F.array().cast("array<double>").alias("prior")).distinct()
     sums = [F.coalesce(F.sum((F.col("lang") == lang).cast("double")), F.lit(0.0)).alias(f"n{i}") for i, lang in enumerate(languages)]
     hosts = wanted.groupBy("host", "suffix").agg(*sums)
     again = [F.sum(f"n{i}").alias(f"s{i}") for i in range(len(languages))]
