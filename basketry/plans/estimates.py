@@ -33,23 +33,28 @@ def sampled_frequent_itemsets(pairs: DataFrame, support: int, fraction: float |
 def top_pairs(pairs: DataFrame, n: int = 100, heavy_items: int = HEAVY_ITEMS) -> DataFrame:
     """``(itemset, support_est)`` of the ``n`` item pairs held by the most baskets.
 
-    The pairs of the ``heavy_items`` most supported items give a lower bound
-    ``L`` on the ``n``-th largest pair support.  A pair reaching ``L`` needs
+    The pairs of the ``heavy_items`` most supported items (twice as many, until
+    they form ``n`` pairs or are all items) give a lower bound ``L`` on the ``n``-th largest pair support.  A pair reaching ``L`` needs
     both items to reach it, so mining pairs at support ``L`` counts only
     baskets trimmed to those items, never all pairs of the input.  The
     supports returned are exact.
     """
     supports = item_support(pairs)
-    heavy = supports.orderBy(F.col("support").desc(), F.col("item")).limit(heavy_items).select("item")
-    heavy_pairs = frequent_itemsets(pairs.join(F.broadcast(heavy), "item", "left_semi"), 1, max_size=2)
-    bound_row = (
-        heavy_pairs.where(F.col("k") == 2)
-        .orderBy(F.col("support").desc())
-        .select("support")
-        .limit(n)
-        .agg(F.count(F.lit(1)).alias("c"), F.min("support").alias("m"))
-        .first()
-    )
+    items = supports.count()
+    while True:
+        heavy = supports.orderBy(F.col("support").desc(), F.col("item")).limit(heavy_items).select("item")
+        heavy_pairs = frequent_itemsets(pairs.join(heavy, "item", "left_semi"), 1, max_size=2)
+        bound_row = (
+            heavy_pairs.where(F.col("k") == 2)
+            .orderBy(F.col("support").desc())
+            .select("support")
+            .limit(n)
+            .agg(F.count(F.lit(1)).alias("c"), F.min("support").alias("m"))
+            .first()
+        )
+        if bound_row["c"] >= n or heavy_items >= items:
+            break
+        heavy_items *= 2
     bound = int(bound_row["m"]) if bound_row["c"] >= n else 1
     found = frequent_itemsets(pairs, bound, max_size=2).where(F.col("k") == 2)
     return (

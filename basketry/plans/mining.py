@@ -44,13 +44,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from basketry.functions.thresholds import chunk_threshold
 from basketry.operators.baskets import distinct_pairs
 from basketry.operators.itemsets import extend_by_one, leave_one_out
-from basketry.session import run_dir
+from basketry.session import path_missing, run_dir
 
 GATES = ("none", "items", "two_subsets", "all_but_one")
 GATE_FLAGS = {"items": "in_items", "two_subsets": "in_two_subsets", "all_but_one": "in_all_but_one"}
@@ -162,7 +163,9 @@ class LevelMiner:
         try:
             self.spark.read.text(f"{self.levels_path}/k={k}/_SUCCESS").schema
             return True
-        except Exception:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             return False
 
     def _write_level(self, k: int, cand: DataFrame, occ: DataFrame | None) -> dict:
@@ -263,7 +266,9 @@ class LevelMiner:
         path = f"{self.root}/pairs"
         try:
             self.spark.read.text(f"{path}/_SUCCESS").schema
-        except Exception:
+        except AnalysisException as error:
+            if not path_missing(error):
+                raise
             distinct_pairs(self.pairs, self.g).write.mode("overwrite").parquet(path)
         return self.spark.read.parquet(path)
 
@@ -320,9 +325,20 @@ class LevelMiner:
         ).first()
         return {"k": k, "candidates": row["candidates"], "frequent": row["frequent"], "max_support": row["max_support"]}
 
+    def _check_input(self) -> None:
+        """Raise an error if the finished levels come from other pairs than this run's."""
+        sums = [
+            pairs.agg(F.count("*"), F.sum(F.xxhash64(*sorted(pairs.columns)).cast("decimal(38,0)"))).first()
+            for pairs in (self._stored_pairs(), distinct_pairs(self.pairs, self.g))
+        ]
+        if sums[0] != sums[1]:
+            raise ValueError(f"{self.root} holds levels of another input; use a new state_dir")
+
     def run(self) -> DataFrame:
         k = 0
         finished = False
+        if self._finished(1):
+            self._check_input()
         # Resume: skip the levels a previous run finished.
         while self._finished(k + 1):
             k += 1
@@ -380,7 +396,8 @@ def candidates_by_gate(pairs: DataFrame, support: int, chunks: int = 2, **kw) ->
     One ungated run computes all flags: a gate's ``C_k`` is exactly the ungated
     ``C_k`` filtered by that gate, because ``F`` is the same for every gate.
     """
-    return mine(pairs, support, chunks=chunks, gate="none", annotate=True, **kw)
+    found = mine(pairs, support, chunks=chunks, gate="none", annotate=True, **kw)
+    return found.select(*[c for c in found.columns if c != "is_frequent"], "is_frequent")
 
 
 def level_counts(flagged: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -44,10 +45,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def path_missing(error: AnalysisException) -> bool:
+    """True when a read failed because its path does not exist, and for no other reason."""
+    return error.getCondition() == "PATH_NOT_FOUND"
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """True when ``path`` holds a readable Parquet table."""
     try:
         spark.read.parquet(path).schema
         return True
-    except Exception:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return False

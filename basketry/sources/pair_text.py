@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from basketry.operators.pair_lines import PAIR_HEADER
 
-# Offsets of at most this many file splits are broadcast to number the lines;
-# more splits fall back to a shuffled join.
-MAX_BROADCAST_SPLITS = 100_000
-
 
 def _decoded_path(path_col):
     # Spark reports file paths URI-encoded; '+' is literal in a path, so keep it.
@@ -50,8 +46,6 @@ def read_text_lines(spark: SparkSession, path: str, root: str | None = None) ->
     offsets = splits.select(
         "_file", "_block", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    if len(raw.inputFiles()) + raw.rdd.getNumPartitions() <= MAX_BROADCAST_SPLITS:
-        offsets = F.broadcast(offsets)
     numbered = raw.join(offsets, ["_file", "_block"]).select(
         "_file", (F.col("_offset") + F.col("_rid") - F.col("_first") + 1).alias("line_no"), "value"
     )

@@ -18,6 +18,7 @@ continuously with another trigger.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,6 +27,7 @@ from basketry.functions.thresholds import relative_support
 from basketry.operators.baskets import count_baskets
 from basketry.operators.pair_lines import classify_lines, pairs_from_lines
 from basketry.plans.mining import frequent_itemsets, mine
+from basketry.session import path_missing, run_dir
 
 LATE_AFTER_DAYS = 30
 MICROS_PER_DAY = 86_400 * 1_000_000
@@ -47,7 +49,9 @@ def _finish(query: StreamingQuery) -> None:
 def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
     try:
         return spark.read.schema(schema).parquet(path)
-    except Exception:
+    except AnalysisException as error:
+        if not path_missing(error):
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -138,20 +142,18 @@ def run_monthly_frequent_pairs(
 ) -> DataFrame:
     """Frequent business pairs per calendar month of review date, late reviews dropped.
 
-    The stream keeps one row per (day, user, business) under a watermark on
-    the review date, so a review arriving more than ``delay`` behind the
-    newest date seen is dropped by Spark's state eviction, and a day is
-    emitted once the watermark has passed it.  The accepted rows are then
-    mined per month in one grouped run, with the month's support
+    The stream passes every review on at once, without repeats, under a
+    watermark on the review date, so only a review arriving more than ``delay``
+    behind the newest date seen is dropped.  All rows accepted so far are then
+    mined anew per month in one grouped run, with the month's support
     ``max(floor, ceil(N_month / divisor))``.
     """
     reviews = stream_of(spark, review_dir, opts.get("max_files_per_trigger"))
     daily = (
         reviews.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
         .withWatermark("date", delay)
-        .groupBy(F.window("date", "1 day").alias("day"), "user_id", "business_id")
-        .agg(F.count(F.lit(1)).alias("reviews"))
-        .select(F.col("day.start").alias("day"), "user_id", "business_id")
+        .dropDuplicates(["date", "user_id", "business_id"])
+        .select(F.col("date").alias("day"), "user_id", "business_id")
     )
     q = (
         daily.writeStream.format("parquet")
@@ -170,7 +172,7 @@ def run_monthly_frequent_pairs(
     n = pairs.select("month", "basket_id").distinct().groupBy("month").agg(F.count(F.lit(1)).alias("n"))
     s = F.greatest(F.lit(floor), F.ceil(F.col("n") / F.lit(divisor))).cast("long")
     found = mine(pairs, group_cols=["month"], thresholds=n.select("month", s.alias("s"), s.alias("t")),
-                 max_size=2, state_dir=f"{out_dir}/mining")
+                 max_size=2, state_dir=run_dir(spark, "monthly-pairs"))
     return found.where(F.col("k") == 2).select("month", "itemset", "support")
 
 
