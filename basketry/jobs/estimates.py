@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketry.jobs.pair_baskets import default_support, user_pairs
-from basketry.jobs.reviews import businesses, reviews
+from basketry.jobs.reviews import listed_states, reviews
 from basketry.operators import estimates as E
 from basketry.operators.baskets import basket_sizes
 from basketry.plans.estimates import sampled_frequent_itemsets as sampled
@@ -17,12 +17,12 @@ SIZE_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
 def approx_item_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """User baskets per business, estimated by sketch (within 2%)."""
+    """User baskets per business, estimated from a hash sample (within 2%)."""
     return E.approx_item_support(user_pairs(spark, data_dir))
 
 
 def approx_distinct_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct user-business pairs of the pair files, estimated by sketch (within 1%)."""
+    """Distinct user-business pairs of the pair files, estimated from a hash sample (within 1%)."""
     return E.approx_distinct_pairs(user_pairs(spark, data_dir))
 
 
@@ -32,8 +32,8 @@ def approx_basket_size_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_users_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct reviewers per raw state value, estimated by sketch (within 2%)."""
-    listed = businesses(spark, data_dir).where(F.col("state").isNotNull()).select("business_id", "state").distinct()
+    """Distinct reviewers per raw state value, estimated from a hash sample (within 2%)."""
+    listed = listed_states(spark, data_dir)
     rows = reviews(spark, data_dir).where(F.col("user_id").isNotNull()).select("business_id", "user_id").join(
         listed, "business_id"
     )

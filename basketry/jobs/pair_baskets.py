@@ -105,7 +105,7 @@ def item_support(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pair_support(spark: SparkSession, data_dir: str) -> DataFrame:
     """User baskets holding each pair of businesses found together."""
-    return I.pair_support(B.build_baskets(user_pairs(spark, data_dir)))
+    return I.combination_support(B.build_baskets(user_pairs(spark, data_dir)))
 
 
 def basket_combinations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,11 +14,12 @@ from basketry.functions.thresholds import relative_support, relative_support_col
 from basketry.jobs.pair_baskets import MIN_SUPPORT, SUPPORT_DIVISOR
 from basketry.operators.baskets import count_baskets, invert_pairs
 from basketry.operators.pair_lines import pairs_from_lines
+from basketry.operators.reviews import unusable_reviews
 from basketry.plans import pipelines as PL
 from basketry.plans.mining import frequent_itemsets as mine_frequent
 from basketry.plans.mining import mine
 from basketry.plans.reports import mined_report, write_report
-from basketry.session import read_table, run_dir
+from basketry.session import read_table, run_dir, stored
 from basketry.sources.pair_text import read_pair_files, read_written_pairs, write_pair_file
 from basketry.sources.records import read_records
 
@@ -64,26 +65,16 @@ def review_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restrict_reviews_to_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reviews of NV businesses; repeated business rows add nothing (a semi-join)."""
-    keys = state_keys(businesses(spark, data_dir))
+    keys = businesses(spark, data_dir).where(in_state())
     return PL.restrict(reviews(spark, data_dir), keys, "business_id").select(
         "review_id", "user_id", "business_id", "stars", "date"
     )
 
 
-def unusable_reviews(review: DataFrame, business: DataFrame) -> DataFrame:
-    """``(review_id, reason)`` for reviews that cannot become pairs; first failing check only."""
-    known = business.select("business_id").distinct()
-    null_user = review.where(F.col("user_id").isNull()).select("review_id", F.lit("null_user").alias("reason"))
-    null_business = review.where(F.col("user_id").isNotNull() & F.col("business_id").isNull()).select(
-        "review_id", F.lit("null_business").alias("reason")
-    )
-    unknown = (
-        review.where(F.col("user_id").isNotNull() & F.col("business_id").isNotNull())
-        .select("review_id", "business_id")
-        .join(known, "business_id", "left_anti")
-        .select("review_id", F.lit("unknown_business").alias("reason"))
-    )
-    return null_user.unionByName(null_business).unionByName(unknown)
+def listed_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each business with its raw state once, written as a table so that joins can split a popular one."""
+    listed = businesses(spark, data_dir).where(F.col("state").isNotNull()).select("business_id", "state").distinct()
+    return stored(listed, run_dir(spark, "business_states"))
 
 
 def review_id_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,12 +163,11 @@ def frequent_itemsets_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     with per-state thresholds ``max(20, ceil(N_state / 200))``; no loop over
     states runs on the driver.
     """
-    listed = businesses(spark, data_dir).where(F.col("state").isNotNull()).select("business_id", "state").distinct()
     pairs = (
         reviews(spark, data_dir)
         .where(F.col("user_id").isNotNull())
         .select("user_id", "business_id")
-        .join(listed, "business_id")
+        .join(listed_states(spark, data_dir), "business_id")
         .select("state", F.col("user_id").alias("basket_id"), F.col("business_id").alias("item"))
     )
     n = pairs.select("state", "basket_id").distinct().groupBy("state").agg(F.count(F.lit(1)).alias("n"))

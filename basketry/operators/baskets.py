@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from basketry.session import run_dir, stored
+
 
 def distinct_pairs(pairs: DataFrame, group_cols=()) -> DataFrame:
     """Each (group, basket, item) once.  Spark deduplicates map-side before the shuffle."""
@@ -56,10 +58,15 @@ def basket_sizes(pairs: DataFrame, group_cols=()) -> DataFrame:
 
 
 def pairs_of_large_baskets(pairs: DataFrame, min_size: int, group_cols=()) -> DataFrame:
-    """Pairs of the baskets with more than ``min_size`` distinct items, without building arrays."""
+    """Pairs of the baskets with more than ``min_size`` distinct items, without building arrays.
+
+    The ids of those baskets are written as a table first, so that the join can
+    split a very large basket.
+    """
     keep = basket_sizes(pairs, group_cols).where(F.col("n_items") > F.lit(min_size)).select(
         *group_cols, "basket_id"
     )
+    keep = stored(keep, run_dir(pairs.sparkSession, "large_baskets"))
     return pairs.join(keep, [*group_cols, "basket_id"], "left_semi")
 
 

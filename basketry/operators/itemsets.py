@@ -15,16 +15,19 @@ from pyspark.sql import functions as F
 from basketry.operators.baskets import distinct_pairs
 
 
-def extend_by_one(occurrences: DataFrame, keep=()) -> DataFrame:
+def extend_by_one(occurrences: DataFrame, keep=(), left: int = 0) -> DataFrame:
     """One step of prefix extension.
 
     Each row ``(itemset, rest, ...)`` holds an itemset and the basket's items
     that sort after its last item.  For every item ``y`` of ``rest`` a row
     ``(itemset + [y], items of rest after y)`` is produced, so every sorted
-    subset of a basket is reached exactly once.  The step is narrow: no
-    shuffle, only built-in generator and array functions.
+    subset of a basket is reached exactly once.  Rows with fewer than ``left``
+    items after ``y`` are left out.  The step is narrow: no shuffle, only built-in
+    generator and array functions.
     """
     exploded = occurrences.select(*keep, "itemset", "rest", F.posexplode("rest").alias("_pos", "_y"))
+    if left:
+        exploded = exploded.where(F.size("rest") - F.col("_pos") > left)
     return exploded.select(
         *keep,
         F.concat("itemset", F.array("_y")).alias("itemset"),
@@ -32,23 +35,16 @@ def extend_by_one(occurrences: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def pair_rows(items: Column):
-    """Explode target: every 2-subset of a sorted item array as an ascending pair."""
-    return F.explode(
-        F.flatten(
-            F.transform(
-                items,
-                lambda x, i: F.transform(
-                    F.slice(items, i + 2, F.size(items) - i - 1), lambda y: F.array(x, y)
-                ),
-            )
-        )
+def basket_combinations(baskets: DataFrame, k: int = 2) -> DataFrame:
+    """``(basket_id, itemset)``: every k-subset of every basket, one row each."""
+    if k < 1:
+        raise ValueError("k must be at least 1")
+    rows = baskets.where(F.size("items") >= k).select(
+        "basket_id", F.array().cast("array<string>").alias("itemset"), F.col("items").alias("rest")
     )
-
-
-def basket_combinations(baskets: DataFrame) -> DataFrame:
-    """``(basket_id, itemset)``: every 2-subset of every basket, one row each."""
-    return baskets.where(F.col("n_items") >= 2).select("basket_id", pair_rows(F.col("items")).alias("itemset"))
+    for missing in reversed(range(k)):
+        rows = extend_by_one(rows, keep=["basket_id"], left=missing)
+    return rows.select("basket_id", "itemset")
 
 
 def item_support(pairs: DataFrame, group_cols=()) -> DataFrame:
@@ -58,22 +54,9 @@ def item_support(pairs: DataFrame, group_cols=()) -> DataFrame:
     )
 
 
-def pair_support(baskets: DataFrame) -> DataFrame:
-    """``(itemset, support)`` for every pair of items found together in a basket.
-
-    Baskets with the same item set are merged first and carry a weight, so a
-    common basket is expanded once instead of once per copy.
-    """
-    weighted = (
-        baskets.where(F.col("n_items") >= 2)
-        .groupBy("items")
-        .agg(F.count(F.lit(1)).alias("w"))
-    )
-    return (
-        weighted.select(pair_rows(F.col("items")).alias("itemset"), "w")
-        .groupBy("itemset")
-        .agg(F.sum("w").alias("support"))
-    )
+def combination_support(baskets: DataFrame, k: int = 2) -> DataFrame:
+    """``(itemset, support)`` for every k items found together in a basket."""
+    return basket_combinations(baskets, k).groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
 
 
 def leave_one_out(itemset: Column) -> Column:

@@ -20,9 +20,9 @@ def sampled_frequent_itemsets(pairs: DataFrame, support: int, fraction: float |
 
     Baskets are sampled whole by a hash of their id, the sample is mined at
     ``ceil(fraction * support)`` and supports are scaled back by
-    ``1 / fraction``.  The default fraction keeps estimates of itemsets near
-    the threshold within 10% at four standard deviations, so large inputs are
-    mined from a small share of their baskets.
+    ``1 / fraction``.  The default fraction keeps all estimates within 10%
+    with a chance of 99.9%, so large inputs are mined from a small share of their
+    baskets.
     """
     p = sample_fraction_for(support) if fraction is None else fraction
     sample = sample_baskets(pairs, p)
@@ -34,8 +34,8 @@ def top_pairs(pairs: DataFrame, n: int = 100, heavy_items: int = HEAVY_ITEMS) ->
     """``(itemset, support_est)`` of the ``n`` item pairs held by the most baskets.
 
     The pairs of the ``heavy_items`` most supported items (twice as many, until
-    they form ``n`` pairs or are all items) give a lower bound ``L`` on the ``n``-th largest pair support.  A pair reaching ``L`` needs
-    both items to reach it, so mining pairs at support ``L`` counts only
+    they form ``n`` pairs or are all items) give a lower bound ``L`` on the
+    ``n``-th largest pair support.  A pair reaching ``L`` needs both items to reach it, so mining pairs at support ``L`` counts only
     baskets trimmed to those items, never all pairs of the input.  The
     supports returned are exact.
     """

@@ -27,8 +27,8 @@ How a run executes on Spark:
 3. Each level extends the previous level's occurrences ``(itemset, rest, w)``
    by one item of ``rest`` (a narrow explode), sums weights per itemset
    (map-side combined), applies the thresholds and the gate on the
-   *aggregated* rows, and writes the level as a table.  The occurrences that
-   belong to surviving candidates are kept for the next level through a
+   *aggregated* rows, and writes the level's candidates as a table.  The
+   occurrences of candidates are then kept for the next level through a
    semi-join with that table, whose exact size Spark reads from the files, so
    a small level is broadcast and a large one is shuffled with AQE's skew
    split.
@@ -43,6 +43,7 @@ from __future__ import annotations
 
 import hashlib
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation
@@ -51,7 +52,7 @@ from pyspark.sql import functions as F
 from basketry.functions.thresholds import chunk_threshold
 from basketry.operators.baskets import distinct_pairs
 from basketry.operators.itemsets import extend_by_one, leave_one_out
-from basketry.session import path_missing, run_dir
+from basketry.session import path_missing, run_dir, stored
 
 GATES = ("none", "items", "two_subsets", "all_but_one")
 GATE_FLAGS = {"items": "in_items", "two_subsets": "in_two_subsets", "all_but_one": "in_all_but_one"}
@@ -70,8 +71,6 @@ def _level_schema(group_cols) -> str:
         "in_items boolean",
         "in_two_subsets boolean",
         "in_all_but_one boolean",
-        "rest array<string>",
-        "w bigint",
     ]
     return ", ".join(cols)
 
@@ -79,12 +78,11 @@ def _level_schema(group_cols) -> str:
 class LevelMiner:
     """One mining run.  Use :func:`mine` unless you need the per-level statistics.
 
-    Each level is written by a single Spark job into ``levels/k=<k>``, split
-    by ``kind``: ``cand`` rows are the candidates of the level, ``occ`` rows the
-    occurrences that the next level extends (for ``k = 1`` these are the
-    trimmed, weighted baskets).  A level counts as finished when its folder
-    holds Spark's ``_SUCCESS`` marker, so a rerun with the same ``state_dir``
-    and parameters continues after the last finished level.
+    The candidates of a level are written to ``candidates/k=<k>``, then the
+    occurrences that the next level extends to ``occurrences/k=<k>`` (for
+    ``k = 1`` these are the trimmed, weighted baskets).  A table counts as
+    finished when its folder holds Spark's ``_SUCCESS`` marker, so a rerun with
+    the same ``state_dir`` and parameters continues after the last finished one.
     """
 
     def __init__(
@@ -132,73 +130,58 @@ class LevelMiner:
         tag = hashlib.sha1(params.encode()).hexdigest()[:12]
         base = (state_dir or run_dir(self.spark, "mine")).rstrip("/")
         self.root = f"{base}/run-{tag}"
-        self.levels_path = f"{self.root}/levels"
         self.stats: list[dict] = []
+        self.tables: dict[str, DataFrame] = {}
+        # Whether an earlier run left tables here; a new folder is not searched for them.
+        self.resumed = state_dir is not None and self._finished("pairs")
 
     # ------------------------------------------------------------------ helpers
     def _thresholded(self, counts: DataFrame) -> DataFrame:
         """Attach ``s``/``t`` and keep rows with support >= t."""
         if self.g:
-            df = counts.join(self.thresholds, self.g)
+            df = counts.join(self._kept("thresholds", lambda: self.thresholds), self.g)
         else:
             df = counts.withColumn("s", F.lit(self.s)).withColumn("t", F.lit(self.t))
         return df.where(F.col("support") >= F.col("t")).withColumn(
             "is_frequent", F.col("support") >= F.col("s")
         )
 
-    def _restricted(self, cand: DataFrame, k: int) -> DataFrame:
+    def _restricted(self, itemsets: DataFrame, k: int) -> DataFrame:
         if self.restrict_to is None:
-            return cand
+            return itemsets
         allowed = self.restrict_to.where(F.col("k") == k).select(*self.g, "itemset")
-        return cand.join(allowed, [*self.g, "itemset"], "left_semi")
+        return itemsets.join(allowed, [*self.g, "itemset"], "left_semi")
 
-    def _stored(self, k: int, kind: str) -> DataFrame:
-        return (
-            self.spark.read.schema(_level_schema(self.g) + ", kind string")
-            .parquet(f"{self.levels_path}/k={k}")
-            .where(F.col("kind") == kind)
-        )
-
-    def _finished(self, k: int) -> bool:
+    def _finished(self, table: str) -> bool:
         try:
-            self.spark.read.text(f"{self.levels_path}/k={k}/_SUCCESS").schema
+            self.spark.read.text(f"{self.root}/{table}/_SUCCESS").schema
             return True
         except AnalysisException as error:
             if not path_missing(error):
                 raise
             return False
 
-    def _write_level(self, k: int, cand: DataFrame, occ: DataFrame | None) -> dict:
-        """Write candidates and occurrences of level ``k`` in one job; return its counts."""
-        cand_cols = [*self.g, "itemset", "support", "is_frequent"]
-        flags = [F.col(c) if self.annotate else F.lit(None).cast("boolean") for c in GATE_FLAGS.values()]
+    def _kept(self, table: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """A table of the run, computed once; later steps and a resumed run read it."""
+        if table not in self.tables:
+            path = f"{self.root}/{table}"
+            found = self.resumed and self._finished(table)
+            self.tables[table] = self.spark.read.parquet(path) if found else stored(make(), path)
+        return self.tables[table]
+
+    def _candidates(self, k: int) -> DataFrame:
+        return self.spark.read.schema(_level_schema(self.g)).parquet(f"{self.root}/candidates/k={k}")
+
+    def _write_candidates(self, k: int, cand: DataFrame) -> dict:
+        """Write the candidates of level ``k``; return its counts."""
+        flags = GATE_FLAGS.values() if self.annotate else []
         obs = Observation(f"level_{k}_{uuid.uuid4().hex[:8]}")
-        cand_rows = cand.select(
-            *cand_cols,
-            *[f.alias(c) for f, c in zip(flags, GATE_FLAGS.values())],
-            F.lit(None).cast("array<string>").alias("rest"),
-            F.lit(None).cast("bigint").alias("w"),
-            F.lit("cand").alias("kind"),
-        ).observe(
+        cand.select(*self.g, "itemset", "support", "is_frequent", *flags).observe(
             obs,
             F.count(F.lit(1)).alias("candidates"),
             F.count_if(F.col("is_frequent")).alias("frequent"),
             F.max("support").alias("max_support"),
-        )
-        out = cand_rows
-        if occ is not None:
-            occ_rows = occ.select(
-                *self.g,
-                "itemset",
-                F.lit(None).cast("bigint").alias("support"),
-                F.lit(None).cast("boolean").alias("is_frequent"),
-                *[F.lit(None).cast("boolean").alias(c) for c in GATE_FLAGS.values()],
-                "rest",
-                "w",
-                F.lit("occ").alias("kind"),
-            )
-            out = cand_rows.unionByName(occ_rows)
-        out.write.mode("overwrite").partitionBy("kind").parquet(f"{self.levels_path}/k={k}")
+        ).write.mode("overwrite").parquet(f"{self.root}/candidates/k={k}")
         got = obs.get
         return {
             "k": k,
@@ -208,14 +191,12 @@ class LevelMiner:
         }
 
     def _done(self, stat: dict) -> bool:
-        return stat["candidates"] == 0 or (self.max_size is not None and stat["k"] >= self.max_size)
-
-    def _last_level(self, k: int) -> bool:
-        return self.max_size is not None and k >= self.max_size
+        """True at the last level: a candidate of size ``k + 1`` needs all its ``k + 1`` subsets of size ``k``."""
+        return stat["candidates"] <= stat["k"] or (self.max_size is not None and stat["k"] >= self.max_size)
 
     def _gate_columns(self, cand: DataFrame, k: int) -> DataFrame:
         """Attach the gate statistics of level ``k`` (>= 2), computed on aggregated rows only."""
-        prev_f = self._stored(k - 1, "cand").where("is_frequent").select(*self.g, F.col("itemset").alias("_sub"))
+        prev_f = self._candidates(k - 1).where("is_frequent").select(*self.g, F.col("itemset").alias("_sub"))
         need_subsets = self.annotate or self.gate in ("two_subsets", "all_but_one")
         need_items = self.annotate or self.gate == "items"
         out = cand
@@ -258,67 +239,60 @@ class LevelMiner:
 
     # ------------------------------------------------------------------ levels
     def _stored_pairs(self) -> DataFrame:
-        """The distinct pairs of the run, computed once and kept as a table.
-
-        Level 1 reads them twice (counts and baskets); storing them means the
-        input plan (joins, parsing, deduplication) runs once.
-        """
-        path = f"{self.root}/pairs"
-        try:
-            self.spark.read.text(f"{path}/_SUCCESS").schema
-        except AnalysisException as error:
-            if not path_missing(error):
-                raise
-            distinct_pairs(self.pairs, self.g).write.mode("overwrite").parquet(path)
-        return self.spark.read.parquet(path)
-
-    def _level_one(self) -> dict:
-        dp = self._stored_pairs()
-        counts = dp.groupBy(*self.g, "item").agg(F.count(F.lit(1)).alias("support"))
-        cand = self._restricted(
-            self._thresholded(counts).select(*self.g, F.array("item").alias("itemset"), "support", "is_frequent"),
-            1,
+        """The distinct pairs, kept because level 1 reads them twice: for counts and for baskets."""
+        return self._kept("pairs", lambda: distinct_pairs(self.pairs, self.g))
+
+    def _level_one(self) -> DataFrame:
+        counts = self._stored_pairs().groupBy(*self.g, "item").agg(F.count(F.lit(1)).alias("support"))
+        itemsets = self._thresholded(counts).select(*self.g, F.array("item").alias("itemset"), "support", "is_frequent")
+        cand = self._restricted(itemsets, 1)
+        return cand.select("*", *[F.lit(True).alias(c) for c in GATE_FLAGS.values()]) if self.annotate else cand
+
+    def _trimmed_baskets(self) -> DataFrame:
+        """Weighted baskets of the items that can still appear in a candidate of size 2 or more."""
+        keep = self._candidates(1)
+        if self.gate in ("items", "two_subsets") and not self.annotate:
+            keep = keep.where("is_frequent")
+        keep = keep.select(*self.g, F.element_at("itemset", 1).alias("item"))
+        return (
+            self._stored_pairs().join(keep, [*self.g, "item"], "left_semi")
+            .groupBy(*self.g, "basket_id")
+            .agg(F.array_sort(F.collect_list("item")).alias("rest"))
+            .where(F.size("rest") >= 2)
+            .groupBy(*self.g, "rest")
+            .agg(F.count(F.lit(1)).alias("w"))
+            .select(*self.g, F.array().cast("array<string>").alias("itemset"), "rest", "w")
         )
-        if self.annotate:
-            cand = cand.select("*", *[F.lit(True).alias(c) for c in GATE_FLAGS.values()])
-        occ = None
-        if not self._last_level(1):
-            # Items that can still appear in a candidate of size >= 2.
-            keep = cand
-            if self.gate in ("items", "two_subsets") and not self.annotate:
-                keep = keep.where("is_frequent")
-            keep = keep.select(*self.g, F.element_at("itemset", 1).alias("item"))
-            occ = (
-                dp.join(keep, [*self.g, "item"], "left_semi")
-                .groupBy(*self.g, "basket_id")
-                .agg(F.array_sort(F.collect_list("item")).alias("rest"))
-                .where(F.size("rest") >= 2)
-                .groupBy(*self.g, "rest")
-                .agg(F.count(F.lit(1)).alias("w"))
-                .select(*self.g, F.array().cast("array<string>").alias("itemset"), "rest", "w")
-            )
-        return self._write_level(1, cand, occ)
+
+    def _occurrences(self, k: int) -> DataFrame:
+        """The stored occurrences of the candidates of level ``k``, with the items that can extend them."""
+
+        def make() -> DataFrame:
+            if k == 1:
+                return self._trimmed_baskets()
+            return self._extensions(k).where(F.size("rest") > 0).join(
+                self._candidates(k).select(*self.g, "itemset"), [*self.g, "itemset"], "left_semi"
+            ).select(*self.g, "itemset", "rest", "w")
+
+        return self._kept(f"occurrences/k={k}", make)
 
     def _extensions(self, k: int) -> DataFrame:
-        """All one-item extensions of the stored occurrences of level ``k - 1``."""
-        occ = self._stored(k - 1, "occ").select(*self.g, "itemset", "rest", "w")
+        """All one-item extensions of the occurrences of level ``k - 1``."""
+        occ = self._occurrences(k - 1)
         if k == 2:
             # Level 1 stores whole trimmed baskets; step to single items first.
-            occ = extend_by_one(occ, keep=[*self.g, "w"]).where(F.size("rest") > 0)
+            occ = extend_by_one(occ, keep=[*self.g, "w"], left=1)
         return extend_by_one(occ, keep=[*self.g, "w"])
 
-    def _level_k(self, k: int) -> dict:
-        gen = self._extensions(k)
-        counts = gen.groupBy(*self.g, "itemset").agg(F.sum("w").alias("support"))
-        cand = self._gated(self._restricted(self._thresholded(counts), k), k)
-        occ = None
-        if not self._last_level(k):
-            occ = gen.where(F.size("rest") > 0).join(cand.select(*self.g, "itemset"), [*self.g, "itemset"], "left_semi")
-        return self._write_level(k, cand, occ)
+    def _level(self, k: int) -> DataFrame:
+        if k == 1:
+            return self._level_one()
+        counts = self._restricted(self._extensions(k), k).groupBy(*self.g, "itemset").agg(F.sum("w").alias("support"))
+        return self._gated(self._thresholded(counts), k)
 
     # ------------------------------------------------------------------ run
     def _stat_from_table(self, k: int) -> dict:
-        row = self._stored(k, "cand").agg(
+        row = self._candidates(k).agg(
             F.count(F.lit(1)).alias("candidates"),
             F.count_if(F.col("is_frequent")).alias("frequent"),
             F.max("support").alias("max_support"),
@@ -337,10 +311,10 @@ class LevelMiner:
     def run(self) -> DataFrame:
         k = 0
         finished = False
-        if self._finished(1):
+        if self.resumed:
             self._check_input()
         # Resume: skip the levels a previous run finished.
-        while self._finished(k + 1):
+        while self.resumed and self._finished(f"candidates/k={k + 1}"):
             k += 1
             stat = self._stat_from_table(k)
             self.stats.append(stat)
@@ -349,7 +323,7 @@ class LevelMiner:
                 break
         while not finished:
             k += 1
-            stat = self._level_one() if k == 1 else self._level_k(k)
+            stat = self._write_candidates(k, self._level(k))
             self.stats.append(stat)
             finished = self._done(stat)
             if not finished and self.stop_after_level is not None and k >= self.stop_after_level:
@@ -360,8 +334,7 @@ class LevelMiner:
         cols = [*self.g, "k", "itemset", "support", "is_frequent"]
         if self.annotate:
             cols += list(GATE_FLAGS.values())
-        schema = _level_schema(self.g) + ", k int, kind string"
-        df = self.spark.read.schema(schema).parquet(self.levels_path).where(F.col("kind") == "cand")
+        df = self.spark.read.schema(_level_schema(self.g) + ", k int").parquet(f"{self.root}/candidates")
         if upto is not None:
             df = df.where(F.col("k") <= upto)
         return df.select(*cols)

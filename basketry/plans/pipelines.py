@@ -61,9 +61,10 @@ def restrict(facts: DataFrame, keys: DataFrame, on: str) -> DataFrame:
     """Facts whose ``on`` value is among ``keys``; repeated keys never multiply facts.
 
     A left semi-join: Spark broadcasts the key side when it is small and
-    shuffles both sides otherwise, splitting a hot key with AQE.
+    shuffles both sides otherwise, splitting a hot key with AQE.  That needs keys
+    straight from a table, repeated ones included, not an aggregate.
     """
-    return facts.join(keys, on, "left_semi")
+    return facts.join(keys.select(on), on, "left_semi")
 
 
 def extract_pairs(facts: DataFrame, dim: DataFrame, predicate, key: str = "business_id") -> DataFrame:
@@ -72,9 +73,8 @@ def extract_pairs(facts: DataFrame, dim: DataFrame, predicate, key: str = "busin
     Facts with a null user are dropped (they cannot be written as a pair);
     repeated facts stay repeated.
     """
-    keys = select_keys(dim, predicate, key)
     return (
-        restrict(facts.where(F.col("user_id").isNotNull()), keys, key)
+        restrict(facts.where(F.col("user_id").isNotNull()), dim.where(predicate), key)
         .select(F.col("user_id").cast("string"), F.col(key).cast("string").alias("business_id"))
     )
 

@@ -40,6 +40,16 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/basketry/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def stored(frame: DataFrame, path: str) -> DataFrame:
+    """``frame`` written to ``path`` once and read back.
+
+    A join against a written table can be split at a hot key, which Spark does not
+    do where the other side is an aggregate.
+    """
+    frame.write.mode("overwrite").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``."""
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")

@@ -12,8 +12,7 @@ so that a stop and restart neither loses nor repeats a row:
   of the keys it changed, and the table is the latest version per key.
 
 The ``run_*`` functions process everything available (``availableNow``) and
-return the resulting table; ``start_*`` variants of the same plans can run
-continuously with another trigger.
+return the resulting table; calling one again continues where it stopped.
 """
 
 from __future__ import annotations
@@ -26,6 +25,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.functions.thresholds import relative_support
 from basketry.operators.baskets import count_baskets
 from basketry.operators.pair_lines import classify_lines, pairs_from_lines
+from basketry.operators.reviews import unusable_reviews
 from basketry.plans.mining import frequent_itemsets, mine
 from basketry.session import path_missing, run_dir
 
@@ -71,7 +71,7 @@ def run_state_pairs(spark: SparkSession, review_dir: str, keys: DataFrame, out_d
     reviews = stream_of(spark, review_dir, opts.get("max_files_per_trigger"))
     pairs = (
         reviews.where(F.col("user_id").isNotNull())
-        .join(keys.select("business_id").distinct(), "business_id", "left_semi")
+        .join(keys.select("business_id"), "business_id", "left_semi")
         .select("user_id", "business_id")
     )
     q = (
@@ -84,6 +84,20 @@ def run_state_pairs(spark: SparkSession, review_dir: str, keys: DataFrame, out_d
     return spark.read.parquet(f"{out_dir}/pairs")
 
 
+def run_review_quarantine(spark: SparkSession, review_dir: str, business: DataFrame, out_dir: str, **opts) -> DataFrame:
+    """Append each arriving review that cannot become a pair to a quarantine table, with the reason."""
+    reviews = stream_of(spark, review_dir, opts.get("max_files_per_trigger"))
+    q = (
+        unusable_reviews(reviews, business)
+        .writeStream.format("parquet")
+        .option("checkpointLocation", f"{out_dir}/_checkpoint")
+        .trigger(availableNow=True)
+        .start(f"{out_dir}/quarantine")
+    )
+    _finish(q)
+    return _read_or_empty(spark, f"{out_dir}/quarantine", "review_id string, reason string")
+
+
 def late_flag(lag_micros):
     return lag_micros > F.lit(LATE_AFTER_DAYS * MICROS_PER_DAY)
 
@@ -239,14 +253,15 @@ def run_item_support(spark: SparkSession, lines_dir: str, out_dir: str, **opts)
 def run_pair_support(spark: SparkSession, lines_dir: str, out_dir: str, **opts) -> DataFrame:
     """Running supports of item pairs over the whole stream's baskets.
 
-    Each micro-batch finds its pairs not seen before, pairs each with the
-    items its basket already had and with the other new items, and appends
-    one increment per (basket, pair).  Support is the number of increments,
-    so a pair counts once per basket however often or late its lines arrive.
+    Each micro-batch finds its pairs not seen before, and pairs each with the
+    items its basket already had and with the other new items, so a pair counts
+    once per basket however often or late its lines arrive.  The batch then
+    appends the new support of every item pair it changed to an upsert log.
     """
     lines = stream_of(spark, lines_dir, opts.get("max_files_per_trigger"))
     pairs = pairs_from_lines(lines)
     seen_schema = "basket_id string, item string, batch_id bigint"
+    log_schema = "itemset array<string>, support bigint, batch_id bigint"
 
     def update(batch: DataFrame, batch_id: int) -> None:
         seen = _read_or_empty(spark, f"{out_dir}/seen", seen_schema).where(F.col("batch_id") < batch_id)
@@ -258,10 +273,15 @@ def run_pair_support(spark: SparkSession, lines_dir: str, out_dir: str, **opts)
         with_old = fresh.join(old, "basket_id")
         new_b = fresh.select("basket_id", F.col("item").alias("other"))
         with_new = fresh.join(new_b, "basket_id").where(F.col("item") < F.col("other"))
-        inc = with_old.unionByName(with_new).select(
-            "basket_id", F.array(F.least("item", "other"), F.greatest("item", "other")).alias("itemset")
-        )
-        inc.write.mode("overwrite").parquet(f"{out_dir}/increments/batch_id={batch_id}")
+        found = with_old.unionByName(with_new).groupBy(
+            F.array(F.least("item", "other"), F.greatest("item", "other")).alias("itemset")
+        ).agg(F.count(F.lit(1)).alias("more"))
+        log = _read_or_empty(spark, f"{out_dir}/log", log_schema).where(F.col("batch_id") < batch_id)
+        # Supports only grow, so the largest version is the newest.
+        before = log.groupBy("itemset").agg(F.max("support").alias("before"))
+        found.join(before, "itemset", "left").select(
+            "itemset", (F.col("more") + F.coalesce("before", F.lit(0))).alias("support")
+        ).write.mode("overwrite").parquet(f"{out_dir}/log/batch_id={batch_id}")
         fresh.write.mode("overwrite").parquet(f"{out_dir}/seen/batch_id={batch_id}")
         fresh.unpersist()
 
@@ -272,8 +292,7 @@ def run_pair_support(spark: SparkSession, lines_dir: str, out_dir: str, **opts)
         .start()
     )
     _finish(q)
-    inc = _read_or_empty(spark, f"{out_dir}/increments", "basket_id string, itemset array<string>, batch_id bigint")
-    return inc.groupBy("itemset").agg(F.count(F.lit(1)).alias("support"))
+    return latest_per_key(_read_or_empty(spark, f"{out_dir}/log", log_schema), ["itemset"], ["support"])
 
 
 def run_frequent_refresh(

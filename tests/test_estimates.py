@@ -23,3 +23,15 @@ def test_quantiles_and_sample(spark):
     assert 200 < kept < 400
     assert E.sample_baskets(pairs, 1.0).count() == 1000
     assert 0 < E.sample_fraction_for(20) <= 1
+
+
+def test_repeats_do_not_thin_the_sample(spark):
+    # 5 groups of 20,000 values, each value 20 times.
+    rows = spark.range(2_000_000).select((F.col("id") % 5).alias("grp"), F.floor(F.col("id") / 100).alias("v"))
+    found = E.approx_distinct_per_group(rows, ["grp"], ["v"], "n", rel_error=0.1).collect()
+    assert len(found) == 5 and all(abs(r["n"] - 20_000) <= 2_000 for r in found)
+
+
+def test_sample_fraction_falls_with_support():
+    assert E.sample_fraction_for(20) > 0.99999
+    assert 0.01 < E.sample_fraction_for(100_000) < 0.1

@@ -3,7 +3,7 @@
 import datetime
 
 from basketry.operators.baskets import build_baskets
-from basketry.operators.itemsets import item_support, pair_support
+from basketry.operators.itemsets import combination_support, item_support
 from basketry.operators.pair_lines import pairs_from_lines
 from basketry.streaming import jobs as S
 
@@ -37,7 +37,7 @@ def test_supports_and_baskets_survive_restarts(spark, scratch):
     batch_pairs = pairs_from_lines(all_lines(spark))
     want_items = {r["item"]: r["support"] for r in item_support(batch_pairs).collect()}
     assert {r["item"]: r["support"] for r in items.collect()} == want_items
-    want_pairs = {tuple(r["itemset"]): r["support"] for r in pair_support(build_baskets(batch_pairs)).collect()}
+    want_pairs = {tuple(r["itemset"]): r["support"] for r in combination_support(build_baskets(batch_pairs)).collect()}
     assert {tuple(r["itemset"]): r["support"] for r in pairs.collect()} == want_pairs
     want_baskets = {r["basket_id"]: tuple(r["items"]) for r in build_baskets(batch_pairs).collect()}
     assert {r["basket_id"]: tuple(r["items"]) for r in baskets.collect()} == want_baskets
@@ -62,3 +62,36 @@ def test_reviews_dedup_and_late(spark, scratch):
         late = S.run_late_reviews(spark, src, f"{out}/late")
     assert sorted(r["review_id"] for r in dedup.collect()) == ["r1", "r2", "r3"]
     assert [(r["review_id"], r["lag_days"]) for r in late.collect()] == [("r3", 30)]
+
+
+def test_months_include_the_newest_day_and_drop_only_what_is_behind_the_watermark(spark, scratch):
+    src, out = f"{scratch}/reviews", f"{scratch}/out"
+    # Made-up reviews: January, April and August arrive in turn; the last file also holds a late January row.
+    arrivals = [[(1, "a"), (1, "b")], [(4, "a"), (4, "c")], [(8, "b"), (8, "c"), (1, "z")]]
+    for rows in arrivals:
+        reviews = [(u, b, datetime.datetime(2020, month, 5)) for month, b in rows for u in ("u1", "u2")]
+        spark.createDataFrame(reviews, "user_id string, business_id string, date timestamp").coalesce(1).write.mode(
+            "append"
+        ).parquet(src)
+        found = S.run_monthly_frequent_pairs(spark, src, out)
+    assert sorted((r["month"], *r["itemset"], r["support"]) for r in found.collect()) == [
+        ("2020-01", "a", "b", 2), ("2020-04", "a", "c", 2), ("2020-08", "b", "c", 2),
+    ]
+
+
+def test_unusable_reviews_are_set_aside_once_across_restarts(spark, scratch):
+    src, out = f"{scratch}/reviews", f"{scratch}/out"
+    business = spark.createDataFrame([("b1",), ("b1",), (None,)], "business_id string")
+    # Made-up reviews, each file with one good row.
+    arrivals = [
+        [("r1", "u", "b1"), ("r2", None, None), ("r3", "u", None)],
+        [("r4", "u", "b1 "), ("r4", "u", "b1 "), ("r5", None, "b1"), ("r6", "u", "b1")],
+    ]
+    for rows in arrivals:
+        spark.createDataFrame(rows, "review_id string, user_id string, business_id string").coalesce(1).write.mode(
+            "append"
+        ).parquet(src)
+        found = S.run_review_quarantine(spark, src, business, out)
+    assert sorted((r["review_id"], r["reason"]) for r in found.collect()) == [
+        ("r2", "null_user"), ("r3", "null_business"), ("r4", "unknown_business"), ("r4", "unknown_business"), ("r5", "null_user"),
+    ]
