@@ -9,12 +9,13 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
+from collections.abc import Iterable
 from functools import lru_cache
+from itertools import chain
 
-import numpy as np
-
-#: Parts remembered by one worker; beyond that it starts anew.
-REMEMBERED = 600_000
+#: Words and pieces remembered by one worker, about 200 MB; beyond that it starts anew.
+REMEMBERED = 1_200_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A space before white space: such texts are cut only before a space and a visible character.
@@ -34,36 +35,39 @@ class TokenIds:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[str, bytes] = {}
-
-    def _encode(self, parts: list[str]) -> None:
-        for start in range(0, len(parts), 2000):
-            some = parts[start : start + 2000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[part] = np.array(found.ids, "<u4").tobytes()
+        self.pieces: dict[str, bytes] = {}
+        #: Ids of a space and the word.
+        self.words: dict[str, bytes] = {}
 
-    def _learn(self, parts: set[str]) -> None:
-        plain = [part for part in parts if _PLAIN.fullmatch(part)]
-        pieces = {piece for part in plain for piece in _PIECES.findall(part)}
-        self._encode(list((pieces | parts.difference(plain)) - self.known.keys()))
-        for part in plain:
-            if part not in self.known:
-                self.known[part] = b"".join([self.known[piece] for piece in _PIECES.findall(part)])
+    def _ids(self, parts: Iterable[str]) -> list[bytes]:
+        """Ids of texts that hold no place to cut but those between letters and other characters."""
+        cut = [_PIECES.findall(part) if _PLAIN.fullmatch(part) else (part,) for part in parts]
+        new = list(set(chain.from_iterable(cut)).difference(self.pieces))
+        for start in range(0, len(new), 2000):
+            some = new[start : start + 2000]
+            for piece, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
+                self.pieces[piece] = array("I", found.ids).tobytes()
+        find = self.pieces.__getitem__
+        return [find(own[0]) if len(own) == 1 else b"".join(map(find, own)) for own in cut]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Packed ids of each text; an empty text has none."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        cut = []
+        if len(self.words) + len(self.pieces) > REMEMBERED:
+            self.words.clear()
+            self.pieces.clear()
+        firsts, rests = [], []
         for text in texts:
             if _BLANKS.search(text):
-                cut.append(_BEFORE_WORD.split(text))
+                first, *rest = _BEFORE_WORD.split(text)
+                rest = [part[1:] for part in rest]
             else:
                 first, *rest = text.split(" ")
-                cut.append([first, *[" " + part for part in rest]])
-        if new := set().union(*cut) - self.known.keys():
-            self._learn(new)
-        return [b"".join(map(self.known.__getitem__, parts)) for parts in cut]
+            firsts.append(first)
+            rests.append(rest)
+        new = list(set().union(*rests).difference(self.words))
+        self.words.update(zip(new, self._ids([" " + word for word in new]), strict=True))
+        find = self.words.__getitem__
+        return [first + b"".join(map(find, rest)) for first, rest in zip(self._ids(firsts), rests, strict=True)]
 
 
 @lru_cache(maxsize=2)
