@@ -14,8 +14,8 @@ from collections.abc import Iterable
 from functools import lru_cache
 from itertools import chain
 
-#: Words and pieces remembered by one worker, about 200 MB; beyond that it starts anew.
-REMEMBERED = 1_200_000
+#: Words and pieces remembered by one worker, about 400 MB; beyond that it starts anew.
+REMEMBERED = 2_400_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A space before white space: such texts are cut only before a space and a visible character.
