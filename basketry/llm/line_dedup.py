@@ -4,8 +4,9 @@
 2. The signature of a line is made of the smallest hashes of its character
    shingles.  Only shingles that begin at a word are hashed, which keeps the
    choice a matter of content and costs a sixth of hashing all of them.
-3. Lines that share any hash of their signatures meet in a bucket, where
-   each is a candidate for the bucket's first and last line.
+3. Lines that share any hash of their signatures meet in a bucket.  All pairs
+   of a bucket are candidates, but for those that are connected already or whose
+   sketches differ too much.
 4. For a candidate pair the exact Jaccard similarity of all character
    shingles decides.
 5. Linked lines form components, and each component keeps one line: the first
@@ -21,12 +22,14 @@ from basketry.llm.components import connected_components
 from basketry.llm.frames import bound, stored
 
 #: Characters of a shingle that is compared, and of one that is hashed into a signature.
-SHINGLE, SAMPLE = 5, 20
+SHINGLE, SAMPLE = 5, 12
 #: Hashes of a signature; each is a band of its own.
-BANDS = 4
+BANDS = 6
 SIMILARITY = 0.8
 #: Shorter lines are always kept.
 MIN_WORDS = 5
+#: Shingles in a sketch, its words of 64 bits, and the most bits in which sketches of similar lines differ.
+SKETCHED, WORDS, MOST_BITS = 64, 4, 50
 #: Words of 64 bits in the map that finds the lines to compare: 2 MB.
 MAP_WORDS = 1 << 18
 
@@ -43,11 +46,36 @@ def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     ).where(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= MIN_WORDS - 1)
 
 
+def _starts(line: Column) -> Column:
+    """The pieces of up to ``SAMPLE`` characters that begin at words."""
+    return F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"(?= (.{{{SHINGLE},{SAMPLE}}}))"), F.lit(1))
+
+
+def _smallest(pieces: Column, most: int) -> Column:
+    return F.slice(F.sort_array(F.array_distinct(F.transform(pieces, lambda s: F.xxhash64(s)))), 1, most)
+
+
 def signature(line: Column) -> Column:
-    """The smallest hashes of the shingles at word starts; a short line is one shingle."""
-    found = F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"(?= (.{{{SHINGLE},{SAMPLE}}}))"), F.lit(1))
-    hashes = F.transform(found, lambda s: F.xxhash64(s))
-    return bound(hashes, lambda h: F.when(F.size(h) > 0, F.slice(F.sort_array(F.array_distinct(h)), 1, BANDS)).otherwise(F.array(F.xxhash64(line))))
+    """``signature``, the smallest hashes of the pieces at word starts, and ``sketch``.
+
+    A line too short for a piece is one itself.  The sketch has the line's ``size`` in characters
+    and a bit map of the smallest hashes of the shingles at the same places.
+    """
+
+    def both(pieces: Column) -> Column:
+        hashes = _smallest(F.transform(pieces, lambda s: F.substring(s, 1, SHINGLE)), SKETCHED)
+        zero = F.lit(0).cast("long")
+
+        def flip(words: Column, h: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
+            word = F.shiftright(h, 6).bitwiseAND(WORDS - 1)
+            return F.struct(*[F.when(word == i, words[f"s{i}"].bitwiseXOR(bit)).otherwise(words[f"s{i}"]).alias(f"s{i}") for i in range(WORDS)])
+
+        bits = F.aggregate(hashes, F.struct(*[zero.alias(f"s{i}") for i in range(WORDS)]), flip)
+        sketch = bound(bits, lambda w: F.struct(F.length(line).alias("size"), *[w[f"s{i}"].alias(f"s{i}") for i in range(WORDS)]))
+        return F.struct(_smallest(pieces, BANDS).alias("signature"), sketch.alias("sketch"))
+
+    return bound(bound(_starts(line), lambda p: F.when(F.size(p) > 0, p).otherwise(F.array(line))), both)
 
 
 def shingles(line: Column) -> Column:
@@ -73,34 +101,58 @@ def _may_hold(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
 
 
+def _may_be_similar(x: str, y: str) -> Column:
+    """False where the sketches ``x`` and ``y`` differ in more bits than those of similar lines do.
+
+    Each shingle that only one line has changes one bit at most, and similar lines
+    of m and n characters differ in at most (m + n) / 9 shingles.  The sketches of long
+    lines are samples: those of barely similar ones differ in about 24 bits, give or
+    take 6, so ``MOST_BITS`` leaves out hardly any.
+    """
+    differ = sum((F.bit_count(F.col(f"{x}.s{i}").bitwiseXOR(F.col(f"{y}.s{i}"))) for i in range(WORDS)), F.lit(0))
+    share = (1 - SIMILARITY) / (1 + SIMILARITY)
+    return differ <= F.least(F.lit(MOST_BITS), F.ceil((F.col(f"{x}.size") + F.col(f"{y}.size")) * share))
+
+
 def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` between similar lines.
+    """Links ``(a, b)`` that connect all similar lines which share a bucket.
 
-    ``known`` has one row per distinct line, with its ``id`` (long) and ``signature``;
-    ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is compared
-    with the smallest one that it meets in any bucket; only if those two differ, it is
-    compared with the first and last lines of all its buckets.
+    ``known`` has one row per distinct line, with its ``id`` (long), ``signature``
+    and ``sketch``; ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is
+    first compared with the smallest and the largest one of its buckets, which connects
+    large groups by few links.  Then all other pairs of a bucket are compared
+    that are not connected yet.
     """
     banded = known.select("id", F.explode("signature").alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    met = stored(
-        banded.join(buckets, "band").groupBy("id").agg(F.min("first").alias("least"), F.collect_set("first").alias("firsts"), F.collect_set("last").alias("lasts")),
-        "line-buckets",
-    )
-    others = met.select("id", "least", F.explode(F.array_union("firsts", "lasts")).alias("other"))
-    wanted = others.select(F.explode(F.array("id", "other")).alias("id")).distinct()
-    texts = stored(_may_hold(lines, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
+    buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
+    met = stored(banded.join(buckets, "band"), "line-buckets")
+    sketches = known.select("id", "sketch")
 
     def compared(pairs: DataFrame) -> DataFrame:
-        size = F.length("line")
-        x, y = texts.select(F.col("id").alias("a"), F.col("line").alias("x"), size.alias("m")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"), size.alias("n"))
-        near = F.least("m", "n") >= similarity * F.greatest("m", "n") - SHINGLE
-        return pairs.join(x, "a").join(y, "b").select("a", "b", (near & (jaccard(F.col("x"), F.col("y")) >= similarity)).alias("similar"))
+        pairs = stored(pairs, "line-pairs")
+        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+        texts = stored(_may_hold(lines, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
+        x, y = texts.select(F.col("id").alias("a"), F.col("line").alias("x")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
+        size = F.length("x"), F.length("y")
+        near = F.least(*size) >= similarity * F.greatest(*size) - SHINGLE
+        alike = near & (jaccard(F.col("x"), F.col("y")) >= similarity)
+        return stored(pairs.join(x, "a").join(y, "b").where(alike).select("a", "b"), "line-links")
+
+    ends = met.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
+    ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    ends = ends.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a").join(
+        sketches.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b"
+    )
+    links = compared(ends.where(_may_be_similar("x", "y")).select("a", "b"))
 
-    first = stored(compared(met.where("id <> least").select(F.col("id").alias("a"), F.col("least").alias("b"))), "line-pairs")
-    unlike = first.where("not similar").select(F.col("a").alias("id"))
-    more = others.where("other <> id and other <> least").join(unlike, "id", "left_semi").select(F.col("id").alias("a"), F.col("other").alias("b"))
-    return first.union(compared(more)).where("similar").select("a", "b")
+    # The ends of a bucket of three have met everyone.
+    groups = connected_components(links).withColumnRenamed("node", "id")
+    inner = met.where("n > 3").select("band", "id").join(sketches, "id").join(groups, "id", "left")
+    inner = stored(inner.select("band", "id", "sketch", F.coalesce("component", "id").alias("component")), "line-buckets")
+    x = inner.select("band", F.col("id").alias("a"), F.col("sketch").alias("x"), F.col("component").alias("of_a"))
+    y = inner.select("band", F.col("id").alias("b"), F.col("sketch").alias("y"), F.col("component").alias("of_b"))
+    apart = (x["band"] == y["band"]) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & _may_be_similar("x", "y")
+    return links.union(compared(x.join(y, apart).select("a", "b").distinct()))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -113,10 +165,9 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     and a text may become empty.
     """
     lines = _lines(docs, id_column, text).withColumn("id", F.xxhash64("line"))
-    signed = lines.select("id", "owner", signature(F.col("line")).alias("signature"))
-    known = stored(
-        signed.groupBy("id").agg(F.min("owner").alias("owner"), F.count("*").alias("n"), F.first("signature").alias("signature")), "lines"
-    )
+    signed = lines.select("id", "owner", signature(F.col("line")).alias("signed"))
+    known = signed.groupBy("id").agg(F.min("owner").alias("owner"), F.count("*").alias("n"), F.first("signed").alias("signed"))
+    known = stored(known.select("id", "owner", "n", "signed.*"), "lines")
     groups = connected_components(similar_lines(known, lines.select("id", "line")))
     grouped = known.join(groups, known.id == groups.node, "left").select(
         "id", F.coalesce("component", "id").alias("component"), "owner", "n"

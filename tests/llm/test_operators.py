@@ -1,6 +1,7 @@
 """Each operator on small rows with nulls, empty and long texts, repeats and clashing columns, and against plain versions."""
 
 import os
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -125,6 +126,18 @@ def test_repeated_lines(docs):
     assert line_dedup.drop_repeated_lines(docs.where("doc_id < 0")).count() == 0
 
 
+def test_similar_lines_meet_inside_a_bucket_of_unlike_lines(spark):
+    # Made-up lines of four stock phrases each, any two with at most two phrases in common, and a near copy of each.
+    phrases = [" ".join(xxhash.xxh32_hexdigest(f"{i} {k}") for k in range(6)) for i in range(10)]
+    chosen = []
+    for four in combinations(range(10), 4):
+        if all(len({*four} & {*other}) <= 2 for other in chosen):
+            chosen.append(four)
+    texts = [" ".join(phrases[i] for i in four) + end for four in chosen for end in ("", " now")]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted(r.doc_id for r in kept if r.text) == list(range(0, len(texts), 2))
+
+
 def test_simhash_groups_against_all_pairs(spark, docs):
     assert simhash.simhash(b"A b") == np.array([xxhash.xxh64_intdigest(b"a b", 42)], "<u8").view("<i8")[0]
     random = np.random.default_rng(1)
