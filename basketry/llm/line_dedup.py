@@ -133,10 +133,7 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
         texts = stored(_may_hold(lines, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
         x, y = texts.select(F.col("id").alias("a"), F.col("line").alias("x")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
-        size = F.length("x"), F.length("y")
-        near = F.least(*size) >= similarity * F.greatest(*size) - SHINGLE
-        alike = near & (jaccard(F.col("x"), F.col("y")) >= similarity)
-        return stored(pairs.join(x, "a").join(y, "b").where(alike).select("a", "b"), "line-links")
+        return stored(pairs.join(x, "a").join(y, "b").where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b"), "line-links")
 
     ends = met.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
     ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()

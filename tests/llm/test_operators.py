@@ -138,6 +138,13 @@ def test_similar_lines_meet_inside_a_bucket_of_unlike_lines(spark):
     assert sorted(r.doc_id for r in kept if r.text) == list(range(0, len(texts), 2))
 
 
+def test_lines_that_repeat_themselves_are_similar_at_any_length(spark):
+    # Made-up junk lines with the same shingles.
+    rows = [(1, "buy this now!! " * 10), (2, "buy this now!! " * 20)]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.n_dropped for r in kept} == {1: 0, 2: 1}
+
+
 def test_simhash_groups_against_all_pairs(spark, docs):
     assert simhash.simhash(b"A b") == np.array([xxhash.xxh64_intdigest(b"a b", 42)], "<u8").view("<i8")[0]
     random = np.random.default_rng(1)
