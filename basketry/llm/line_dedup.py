@@ -2,8 +2,9 @@
 
 1. Equal lines are counted as one.
 2. The signature of a line is made of the smallest hashes of its character
-   shingles.  Only shingles that begin at a word are hashed, which keeps the
-   choice a matter of content and costs a sixth of hashing all of them.
+   shingles.  Where words have spaces between them, only shingles that begin at a
+   word are hashed, which keeps the choice a matter of content and costs a
+   sixth of hashing all of them.
 3. Lines that share any hash of their signatures meet in a bucket.  All pairs
    of a bucket are candidates, but for those that are connected already or whose
    sketches differ too much.
@@ -26,8 +27,8 @@ SHINGLE, SAMPLE = 5, 12
 #: Hashes of a signature; each is a band of its own.
 BANDS = 6
 SIMILARITY = 0.8
-#: Shorter lines are always kept.
-MIN_WORDS = 5
+#: Printable ASCII characters in a row after which a piece begins at each further one.
+RUN = 16
 #: Shingles in a sketch, its words of 64 bits, and the most bits in which sketches of similar lines differ.
 SKETCHED, WORDS, MOST_BITS = 64, 4, 50
 #: Words of 64 bits in the map that finds the lines to compare: 2 MB.
@@ -37,18 +38,21 @@ _NO_ID = 2**63 - 1
 
 
 def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
-    """``(row, owner, at, line)`` of every line that has enough words; ``row`` identifies id and text."""
-    line = F.col("line")
+    """``(row, owner, at, line)`` of every line that is not blank; ``row`` identifies id and text."""
     return docs.select(
         F.xxhash64(id_column, text).alias("row"),
         F.coalesce(F.col(id_column).cast("long"), F.lit(_NO_ID)).alias("owner"),
         F.posexplode(F.split(text, "\n")).alias("at", "line"),
-    ).where(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) >= MIN_WORDS - 1)
+    ).where(F.col("line").rlike(r"(?U)\S"))
 
 
 def _starts(line: Column) -> Column:
-    """The pieces of up to ``SAMPLE`` characters that begin at words."""
-    return F.regexp_extract_all(F.concat(F.lit(" "), line), F.lit(f"(?= (.{{{SHINGLE},{SAMPLE}}}))"), F.lit(1))
+    """The pieces of up to ``SAMPLE`` characters that begin at words.
+
+    Scripts without spaces and long runs without any have pieces at all positions.
+    """
+    start = f"^|(?<=[^!-~])|(?<=[!-~]{{{RUN}}})"
+    return F.regexp_extract_all(line, F.lit(f"(?s)(?:{start})(?=(.{{{SHINGLE},{SAMPLE}}}))"), F.lit(1))
 
 
 def _smallest(pieces: Column, most: int) -> Column:
@@ -158,7 +162,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     Adds ``n_lines`` and ``n_dropped`` (those of the same name are replaced).
     The line stays in the document with the smallest id, at its first place;
     rows with one id count as one document each, null ids as the last one.
-    Lines of fewer than ``MIN_WORDS`` words always stay.  A null text stays null,
+    Blank lines always stay, and lines shorter than a shingle are only compared for
+    equality.  A null text stays null,
     and a text may become empty.
     """
     lines = _lines(docs, id_column, text).withColumn("id", F.xxhash64("line"))

@@ -145,6 +145,16 @@ def test_lines_that_repeat_themselves_are_similar_at_any_length(spark):
     assert {r.doc_id: r.n_dropped for r in kept} == {1: 0, 2: 1}
 
 
+def test_short_lines_and_lines_without_spaces_are_compared(spark):
+    # Made-up lines; the second text has near copies of the long ones.
+    chinese, tabs, run = "今天的天气非常好我们决定一起去公园散步然后在湖边吃午饭", "first\tsecond\tthird\tfourth\tfifth\tsixth", "0123456789abcdefghijklmnopqrstuvwxyz" * 2
+    rows = [
+        (1, f"All rights reserved.\n\nok\n{chinese}\n{tabs}\n{run}"), (2, f"All rights reserved.\n\nok\n{chinese}。\n{tabs}!\n-{run}"), (3, " \n\t\nOK"),
+    ]
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in kept} == {1: rows[0][1], 2: "", 3: rows[2][1]}
+
+
 def test_simhash_groups_against_all_pairs(spark, docs):
     assert simhash.simhash(b"A b") == np.array([xxhash.xxh64_intdigest(b"a b", 42)], "<u8").view("<i8")[0]
     random = np.random.default_rng(1)
