@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.window import Window
 
 from basketry.session import run_dir
 
@@ -74,3 +75,34 @@ def stored(frame: DataFrame, name: str) -> DataFrame:
     path = run_dir(spark, name)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
+
+
+def numbered(rows: DataFrame, group: list[str], order: list[str], name: str) -> DataFrame:
+    """Store ``rows`` with ``place``, 0, 1, ... by ``order`` within each group, and ``group_size``.
+
+    Rows are sorted in ranges of near-equal size, whatever the sizes of the groups;
+    only the first place of each group in each range is worked out across ranges.
+    Nulls come first and form a group of their own; rows equal in ``order`` follow in any order.
+    """
+    if group or order:
+        rows = rows.withColumn("_tie", F.monotonically_increasing_id())
+        rows = rows.repartitionByRange(*group, *order, "_tie").sortWithinPartitions(*group, *order, "_tie").drop("_tie")
+    # The upper bits of a row's number are those of its range.
+    dealt = stored(rows.withColumn("_row", F.monotonically_increasing_id()), name)
+    span = F.shiftright("_row", 33)
+    ranges = dealt.groupBy(*group, span.alias("_range")).agg(F.min("_row").alias("_first"), F.count("*").alias("_rows"))
+    whole = Window.partitionBy(*group)
+    before = F.sum("_rows").over(whole.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1))
+    firsts = stored(
+        ranges.select(
+            *[F.col(c).alias(f"_group_{i}") for i, c in enumerate(group)], "_range",
+            (F.coalesce(before, F.lit(0)) - F.col("_first")).alias("_shift"), F.sum("_rows").over(whole).alias("group_size"),
+        ),
+        f"{name}-ranges",
+    )
+    same = span == F.col("_range")
+    for i, column in enumerate(group):
+        same &= F.col(column).eqNullSafe(F.col(f"_group_{i}"))
+    return dealt.join(firsts, same).select(
+        *rows.columns, (F.col("_row") + F.col("_shift")).alias("place"), "group_size"
+    )

@@ -15,13 +15,16 @@ from basketry.llm import (
     contamination,
     fingerprints,
     language,
+    licenses,
     line_dedup,
+    merkle,
     neighbours,
     packing,
     quality,
     sharding,
     simhash,
     token_files,
+    whitening,
 )
 from basketry.llm.frames import stored
 from basketry.session import read_table, run_dir
@@ -155,3 +158,54 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     found = simhash.near_duplicates(simhash.with_simhash(docs).drop("text"))
     return found.select("doc_id", F.lower(F.lpad(F.hex("simhash"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merkle proofs of all documents by language, checked after the character counts of one in seven were raised.
+
+    A changed document must no longer lead to the root; all others must.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    columns = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = (F.crc32(F.col("doc_id").cast("string")) % 7 == 0) & F.col("n_chars").isNotNull()
+    altered = [F.col(c) + 1 if c == "n_chars" else F.col(c) for c in columns]
+    leaves = docs.select(
+        F.col("lang").alias("tree"), F.col("doc_id").alias("key"), merkle.row_digest(*map(F.col, columns)).alias("leaf"),
+        F.when(tampered, merkle.row_digest(*altered)).alias("changed"),
+    )
+    return merkle.build_manifest(leaves).select(
+        F.col("key").alias("doc_id"), "leaf", "subroot", "root", F.sha2(F.array_join("proof", "").cast("binary"), 256).alias("proof_sha256"),
+        F.col("version_root").alias("folded_root"), (F.col("version_root") == F.col("root")).alias("verified"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that each document declares, and where the phrases stand that always count."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    phrases = F.filter("detections", lambda d: d["rank"] == 0)
+    starts = F.transform(phrases, lambda d: d["first_word"].cast("long"))
+
+    def labels(detections: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(F.transform(detections, lambda d: d["label"]))), ",")
+
+    return found.select(
+        "doc_id", F.col("n_words").cast("long"), F.size(phrases).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        F.array_max(starts).alias("last_word"), labels(phrases).alias("base_labels"), labels(F.col("detections")).alias("labels"),
+        licenses.confidence(F.col("detections")).alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 32 whitened components of every complete embedding, one row per component.
+
+    Entries are put on a grid of 1/64 first, so that sums over all rows are exact.
+    """
+    rows = read_table(spark, data_dir, "embeddings")
+    vectors = rows.select("vec_id", whitening.on_grid(F.col("embedding"), 64, 1_000_000).alias("vector"))
+    found = whitening.whiten(vectors, "vector", 32)
+    return found.select(
+        "vec_id", F.posexplode("whitened").alias("component", "value"), "n", F.col("deviation").cast("long"), "explained", "identity_error"
+    ).select(
+        "vec_id", (F.col("component") + 1).alias("component"), "n", "deviation", F.col("value").alias("whitened"),
+        F.get("explained", F.col("component")).alias("explained"), "identity_error",
+    )
