@@ -19,6 +19,7 @@ from basketry.plans import pipelines as PL
 from basketry.plans.mining import frequent_itemsets as mine_frequent
 from basketry.plans.mining import mine
 from basketry.plans.reports import mined_report, write_report
+from basketry.plans.sequences import frequent_sequences
 from basketry.session import read_table, run_dir, stored
 from basketry.sources.pair_text import read_pair_files, read_written_pairs, write_pair_file
 from basketry.sources.records import read_records
@@ -189,3 +190,24 @@ def state_reviews_to_report(spark: SparkSession, data_dir: str) -> DataFrame:
     mined = mine(pairs, _default_support(pairs), chunks=2, gate="none", state_dir=f"{out}/levels")
     write_report(mined_report(mined, "tuple"), f"{out}/report")
     return mined.where("is_frequent").select("k", "itemset", "support")
+
+
+def frequent_visit_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders in which at least ``max(20, ceil(N/200))`` users first reviewed the same businesses."""
+    usable = reviews(spark, data_dir).where("user_id IS NOT NULL AND business_id IS NOT NULL")
+    visits = usable.groupBy(F.col("user_id").alias("basket_id"), F.col("business_id").alias("item")).agg(F.min("date").alias("at"))
+    visits = stored(visits, run_dir(spark, "first_visits"))
+    return frequent_sequences(visits, relative_support(count_baskets(visits), SUPPORT_DIVISOR, MIN_SUPPORT))
+
+
+def reconcile_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """User-business pairs that the pair files hold more or less often than the review export, with both numbers."""
+    names = [F.col("basket_id").alias("user_id"), F.col("item").alias("business_id")]
+    expected = reviews(spark, data_dir).where("user_id IS NOT NULL AND business_id IS NOT NULL").select(
+        "user_id", "business_id", F.lit(1).alias("review_rows"), F.lit(0).alias("file_lines")
+    )
+    found = pairs_from_lines(read_table(spark, data_dir, "pair_lines")).select(*names, F.lit(0), F.lit(1))
+    counts = expected.union(found).groupBy("user_id", "business_id").agg(
+        F.sum("review_rows").alias("review_rows"), F.sum("file_lines").alias("file_lines")
+    )
+    return counts.where("review_rows <> file_lines")

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketry.operators.baskets import distinct_pairs
+from basketry.session import run_dir, stored
 
 
 def extend_by_one(occurrences: DataFrame, keep=(), left: int = 0) -> DataFrame:
@@ -72,3 +73,29 @@ def leave_one_out_subsets(itemsets: DataFrame) -> DataFrame:
 def live_items(itemsets: DataFrame, group_cols=()) -> DataFrame:
     """``(item)``: the distinct items found in a collection of itemsets."""
     return itemsets.select(*group_cols, F.explode("itemset").alias("item")).distinct()
+
+
+def subset_support(baskets: DataFrame, items_per_step: int = 4) -> DataFrame:
+    """``(itemset, support)`` of every non-empty set that some basket holds, of any size, without a threshold.
+
+    ``baskets`` has one sorted array ``items`` per basket.  Equal baskets are merged
+    first.  Each step decides which of the next few items a set takes, and merges all
+    baskets that agree on the chosen items and on those still undecided; a set's support
+    so adds up over all its supersets without listing the sets of every basket.
+    """
+    folder = run_dir(baskets.sparkSession, "subset_support")
+    chosen = F.array().cast("array<string>").alias("itemset")
+    states = baskets.groupBy(F.col("items").alias("rest")).agg(F.count("*").alias("support"))
+    states = stored(states.select(chosen, "rest", "support"), f"{folder}/baskets")
+    steps = -(-(states.agg(F.max(F.size("rest"))).first()[0] or 0) // items_per_step)
+    for step in range(steps):
+        head = F.slice("rest", 1, items_per_step)
+        choices = F.explode(F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size(head)) - 1))
+        taken = F.filter(head, lambda item, place: F.getbit(F.col("_choice"), place) == 1)
+        undecided = F.slice("rest", F.lit(items_per_step + 1), F.greatest(F.size("rest") - items_per_step, F.lit(0)))
+        states = (
+            states.select("*", choices.alias("_choice"))
+            .groupBy(F.concat("itemset", taken).alias("itemset"), undecided.alias("rest")).agg(F.sum("support").alias("support"))
+        )
+        states = stored(states, f"{folder}/step-{step}")
+    return states.where(F.size("itemset") > 0).select("itemset", "support")
