@@ -5,11 +5,11 @@
    shingles.  Where words have spaces between them, only shingles that begin at a
    word are hashed, which keeps the choice a matter of content and costs a
    sixth of hashing all of them.
-3. Lines that share any hash of their signatures meet in a bucket.  All pairs
-   of a bucket are candidates, but for those that are connected already or whose
-   sketches differ too much.
+3. Lines that share one of their first hashes meet in a bucket, and those that
+   share half of all are candidates.  Crowded buckets are parted by that other
+   hash, which loses no candidate.
 4. For a candidate pair the exact Jaccard similarity of all character
-   shingles decides.
+   shingles decides, unless both lines are connected already.
 5. Linked lines form components, and each component keeps one line: the first
    in the document with the smallest id.
 """
@@ -22,15 +22,15 @@ from pyspark.sql import functions as F
 from basketry.llm.components import connected_components
 from basketry.llm.frames import bound, stored
 
-#: Characters of a shingle that is compared, and of one that is hashed into a signature.
+#: Characters of a shingle that is compared, and the most of one that is hashed inside a long word.
 SHINGLE, SAMPLE = 5, 12
-#: Hashes of a signature; each is a band of its own.
-BANDS = 6
+#: Hashes of a signature, and how many of them, the smallest ones, name a bucket each.
+HASHES, BANDS = 8, 6
 SIMILARITY = 0.8
-#: Printable ASCII characters in a row after which a piece begins at each further one.
-RUN = 16
-#: Shingles in a sketch, its words of 64 bits, and the most bits in which sketches of similar lines differ.
-SKETCHED, WORDS, MOST_BITS = 64, 4, 50
+#: Characters of a word from which shingles begin at each of its characters.
+RUN = 17
+#: Lines in a bucket from which it is parted.
+CROWDED = 64
 #: Words of 64 bits in the map that finds the lines to compare: 2 MB.
 MAP_WORDS = 1 << 18
 
@@ -46,47 +46,40 @@ def _lines(docs: DataFrame, id_column: str, text: str) -> DataFrame:
     ).where(F.col("line").rlike(r"(?U)\S"))
 
 
-def _starts(line: Column) -> Column:
-    """The pieces of up to ``SAMPLE`` characters that begin at words.
+def _hashes(line: Column) -> Column:
+    """Hashes of the shingles that begin at a word and reach ``SHINGLE`` characters into the next one.
 
-    Scripts without spaces and long runs without any have pieces at all positions.
+    Long runs without a space, as in scripts without any, have shingles at all positions.
     """
-    start = f"^|(?<=[^!-~])|(?<=[!-~]{{{RUN}}})"
-    return F.regexp_extract_all(line, F.lit(f"(?s)(?:{start})(?=(.{{{SHINGLE},{SAMPLE}}}))"), F.lit(1))
 
+    def at_word(words: Column, word: Column, i: Column) -> Column:
+        return F.xxhash64(word, F.substring(F.get(words, i + 1), 1, SHINGLE))
 
-def _smallest(pieces: Column, most: int) -> Column:
-    return F.slice(F.sort_array(F.array_distinct(F.transform(pieces, lambda s: F.xxhash64(s)))), 1, most)
+    def inside(word: Column) -> Column:
+        pieces = F.regexp_extract_all(word, F.lit(f"(?s)(?=(.{{{SHINGLE},{SAMPLE}}}))"), F.lit(1))
+        return F.transform(pieces, lambda piece: F.xxhash64(piece))
 
+    def every(words: Column) -> Column:
+        plain = F.transform(words, lambda word, i: at_word(words, word, i))
+        mixed = F.flatten(F.transform(
+            words, lambda word, i: F.when(F.length(word) < RUN, F.array(at_word(words, word, i))).otherwise(inside(word))
+        ))
+        return F.when(F.exists(words, lambda word: F.length(word) >= RUN), mixed).otherwise(plain)
 
-def signature(line: Column) -> Column:
-    """``signature``, the smallest hashes of the pieces at word starts, and ``sketch``.
-
-    A line too short for a piece is one itself.  The sketch has the line's ``size`` in characters
-    and a bit map of the smallest hashes of the shingles at the same places.
-    """
-
-    def both(pieces: Column) -> Column:
-        hashes = _smallest(F.transform(pieces, lambda s: F.substring(s, 1, SHINGLE)), SKETCHED)
-        zero = F.lit(0).cast("long")
-
-        def flip(words: Column, h: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int"))
-            word = F.shiftright(h, 6).bitwiseAND(WORDS - 1)
-            return F.struct(*[F.when(word == i, words[f"s{i}"].bitwiseXOR(bit)).otherwise(words[f"s{i}"]).alias(f"s{i}") for i in range(WORDS)])
+    return bound(F.split(line, " "), every)
 
-        bits = F.aggregate(hashes, F.struct(*[zero.alias(f"s{i}") for i in range(WORDS)]), flip)
-        sketch = bound(bits, lambda w: F.struct(F.length(line).alias("size"), *[w[f"s{i}"].alias(f"s{i}") for i in range(WORDS)]))
-        return F.struct(_smallest(pieces, BANDS).alias("signature"), sketch.alias("sketch"))
 
-    return bound(bound(_starts(line), lambda p: F.when(F.size(p) > 0, p).otherwise(F.array(line))), both)
+def signature(line: Column) -> Column:
+    """The smallest hashes of a line, in order."""
+    return F.slice(F.sort_array(F.array_distinct(_hashes(line))), 1, HASHES)
 
 
 def shingles(line: Column) -> Column:
-    """Distinct hashes of all character shingles."""
-    return bound(F.split(line, ""), lambda at: F.array_distinct(F.transform(
-        F.sequence(F.lit(0), F.greatest(F.size(at) - SHINGLE, F.lit(0))),
-        lambda i: F.xxhash64(*[F.get(at, i + k) for k in range(SHINGLE)]),
+    """Distinct hashes of all character shingles; with four bytes for each character, they are cut by place."""
+    width = 4 * SHINGLE
+    return bound(F.encode(line, "UTF-32"), lambda cells: F.array_distinct(F.transform(
+        F.sequence(F.lit(1), F.greatest(F.octet_length(cells) - width + 1, F.lit(1)), F.lit(4)),
+        lambda start: F.xxhash64(F.substring(cells, start, F.lit(width))),
     )))
 
 
@@ -105,32 +98,38 @@ def _may_hold(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
 
 
-def _may_be_similar(x: str, y: str) -> Column:
-    """False where the sketches ``x`` and ``y`` differ in more bits than those of similar lines do.
+def _share_enough(x: str, y: str) -> Column:
+    """Whether two signatures share half of the hashes of the longer one.
+
+    Those of similar lines share more than half on average, and nearly all share at least half.
+    """
+    return F.size(F.array_intersect(x, y)) >= F.greatest(F.floor(F.greatest(F.size(x), F.size(y)) / 2), F.lit(1))
+
+
+def _parted(rows: DataFrame) -> DataFrame:
+    """Deal the rows of crowded buckets into one part for each other hash, which loses no candidate.
 
-    Each shingle that only one line has changes one bit at most, and similar lines
-    of m and n characters differ in at most (m + n) / 9 shingles.  The sketches of long
-    lines are samples: those of barely similar ones differ in about 24 bits, give or
-    take 6, so ``MOST_BITS`` leaves out hardly any.
+    Signatures of up to three hashes need to share only one, so they also meet in a part of their own.
     """
-    differ = sum((F.bit_count(F.col(f"{x}.s{i}").bitwiseXOR(F.col(f"{y}.s{i}"))) for i in range(WORDS)), F.lit(0))
-    share = (1 - SIMILARITY) / (1 + SIMILARITY)
-    return differ <= F.least(F.lit(MOST_BITS), F.ceil((F.col(f"{x}.size") + F.col(f"{y}.size")) * share))
+    own = F.array(F.lit(0).cast("long"))
+    others = F.array_except("signature", F.array("band"))
+    others = F.when(F.size("signature") < 4, F.concat(own, others)).otherwise(others)
+    return rows.withColumn("part", F.explode(F.when(F.col("n") < CROWDED, own).otherwise(others)))
 
 
 def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """Links ``(a, b)`` that connect all similar lines which share a bucket.
+    """Links ``(a, b)`` that connect all similar lines among the candidates.
 
-    ``known`` has one row per distinct line, with its ``id`` (long), ``signature``
-    and ``sketch``; ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is
+    ``known`` has one row per distinct line, with its ``id`` (long) and
+    ``signature``; ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is
     first compared with the smallest and the largest one of its buckets, which connects
-    large groups by few links.  Then all other pairs of a bucket are compared
-    that are not connected yet.
+    large groups by few links.  Then all other candidates are compared that are not
+    connected yet, in buckets that hold lines of several groups.
     """
-    banded = known.select("id", F.explode("signature").alias("band"))
+    banded = known.select("id", F.explode(F.slice("signature", 1, BANDS)).alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
     met = stored(banded.join(buckets, "band"), "line-buckets")
-    sketches = known.select("id", "sketch")
+    signatures = known.select("id", "signature")
 
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
@@ -141,19 +140,21 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
 
     ends = met.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
     ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    ends = ends.join(sketches.select(F.col("id").alias("a"), F.col("sketch").alias("x")), "a").join(
-        sketches.select(F.col("id").alias("b"), F.col("sketch").alias("y")), "b"
+    ends = ends.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(
+        signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b"
     )
-    links = compared(ends.where(_may_be_similar("x", "y")).select("a", "b"))
+    links = compared(ends.where(_share_enough("x", "y")).select("a", "b"))
 
     # The ends of a bucket of three have met everyone.
     groups = connected_components(links).withColumnRenamed("node", "id")
-    inner = met.where("n > 3").select("band", "id").join(sketches, "id").join(groups, "id", "left")
-    inner = stored(inner.select("band", "id", "sketch", F.coalesce("component", "id").alias("component")), "line-buckets")
-    x = inner.select("band", F.col("id").alias("a"), F.col("sketch").alias("x"), F.col("component").alias("of_a"))
-    y = inner.select("band", F.col("id").alias("b"), F.col("sketch").alias("y"), F.col("component").alias("of_b"))
-    apart = (x["band"] == y["band"]) & (F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")) & _may_be_similar("x", "y")
-    return links.union(compared(x.join(y, apart).select("a", "b").distinct()))
+    inner = met.where("n > 3").select("band", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    inner = stored(inner, "line-buckets")
+    several = inner.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
+    inner = stored(_parted(inner.join(several.select("band"), "band").join(signatures, "id")), "line-buckets")
+    x = inner.select("band", "part", F.col("id").alias("a"), F.col("signature").alias("x"), F.col("component").alias("of_a"))
+    y = inner.select("band", "part", F.col("id").alias("b"), F.col("signature").alias("y"), F.col("component").alias("of_b"))
+    apart = x.join(y, ["band", "part"]).where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
+    return links.union(compared(apart.where(_share_enough("x", "y")).select("a", "b").distinct()))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -167,9 +168,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     and a text may become empty.
     """
     lines = _lines(docs, id_column, text).withColumn("id", F.xxhash64("line"))
-    signed = lines.select("id", "owner", signature(F.col("line")).alias("signed"))
-    known = signed.groupBy("id").agg(F.min("owner").alias("owner"), F.count("*").alias("n"), F.first("signed").alias("signed"))
-    known = stored(known.select("id", "owner", "n", "signed.*"), "lines")
+    signed = lines.select("id", "owner", signature(F.col("line")).alias("signature"))
+    known = stored(signed.groupBy("id", "signature").agg(F.min("owner").alias("owner"), F.count("*").alias("n")), "lines")
     groups = connected_components(similar_lines(known, lines.select("id", "line")))
     grouped = known.join(groups, known.id == groups.node, "left").select(
         "id", F.coalesce("component", "id").alias("component"), "owner", "n"
