@@ -119,7 +119,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every web page, from its text, its markup, and its address."""
     pages = read_table(spark, data_dir, "pages")
-    host = F.parse_url("url", F.lit("HOST"))
+    host = F.try_parse_url("url", F.lit("HOST"))
     declared = F.lower(F.regexp_extract("html", r"<html[^>]*\blang=[\"']?([A-Za-z]+)", 1))
     text = F.regexp_replace("html", r"(?s)<(script|style)\b.*?</\1>|<!--.*?-->|<[^>]*>", " ")
     prepared = pages.select(

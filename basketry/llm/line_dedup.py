@@ -25,7 +25,7 @@ from basketry.llm.frames import bound, stored
 #: Characters of a shingle that is compared, and the most of one that is hashed inside a long word.
 SHINGLE, SAMPLE = 5, 12
 #: Hashes of a signature, and how many of them, the smallest ones, name a bucket each.
-HASHES, BANDS = 8, 6
+HASHES, BANDS = 8, 4
 SIMILARITY = 0.8
 #: Characters of a word from which shingles begin at each of its characters.
 RUN = 17
@@ -134,7 +134,8 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
         wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        texts = stored(_may_hold(lines, wanted).join(wanted, "id", "left_semi").dropDuplicates(["id"]), "line-texts")
+        # Not a semi-join: Spark would move it before the bit map, and shuffle all lines.
+        texts = stored(_may_hold(lines, wanted).join(wanted, "id").groupBy("id", "line").agg(F.count("*")).select("id", "line"), "line-texts")
         x, y = texts.select(F.col("id").alias("a"), F.col("line").alias("x")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
         return stored(pairs.join(x, "a").join(y, "b").where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b"), "line-links")
 
