@@ -15,6 +15,7 @@ from basketry.functions.thresholds import relative_support
 from basketry.operators import baskets as B
 from basketry.operators import itemsets as I
 from basketry.operators import pair_lines as P
+from basketry.plans import vertical
 from basketry.plans.mining import frequent_itemsets as mine_frequent
 from basketry.session import read_table, run_dir
 
@@ -148,9 +149,9 @@ def live_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def frequent_business_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent user sets over business baskets."""
+    """Frequent user sets over business baskets, which may hold a tenth of all users: mined by bit maps."""
     pairs = business_pairs(spark, data_dir)
-    return mine_frequent(pairs, default_support(pairs))
+    return vertical.frequent_itemsets(pairs, default_support(pairs))
 
 
 def frequent_min_size(spark: SparkSession, data_dir: str) -> DataFrame:

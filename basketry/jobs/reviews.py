@@ -16,6 +16,7 @@ from basketry.operators.baskets import count_baskets, invert_pairs
 from basketry.operators.pair_lines import pairs_from_lines
 from basketry.operators.reviews import unusable_reviews
 from basketry.plans import pipelines as PL
+from basketry.plans import vertical
 from basketry.plans.mining import frequent_itemsets as mine_frequent
 from basketry.plans.mining import mine
 from basketry.plans.reports import mined_report, write_report
@@ -152,9 +153,9 @@ def review_frequent_business_sets(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def state_business_baskets_frequent(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequent user sets over NV business baskets."""
+    """Frequent user sets over NV business baskets, the largest of which hold much of all users."""
     pairs = invert_pairs(_as_user_baskets(state_pairs(spark, data_dir)))
-    return mine_frequent(pairs, _default_support(pairs))
+    return vertical.frequent_itemsets(pairs, _default_support(pairs))
 
 
 def frequent_itemsets_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
