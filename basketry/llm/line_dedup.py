@@ -26,6 +26,8 @@ from basketry.llm.frames import bound, stored
 SHINGLE, SAMPLE = 5, 12
 #: Hashes of a signature, and how many of them, the smallest ones, name a bucket each.
 HASHES, BANDS = 8, 4
+#: Words of 64 bits that stand for a signature.
+WORDS = 4
 SIMILARITY = 0.8
 #: Characters of a word from which shingles begin at each of its characters.
 RUN = 17
@@ -98,30 +100,45 @@ def _may_hold(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
 
 
+def _bits(hashes: Column) -> Column:
+    """A signature as a bit for each hash in ``WORDS`` long numbers, which is all that tables of candidates carry."""
+
+    def word(i: int) -> Column:
+        own = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(WORDS - 1) == i)
+        bits = F.transform(own, lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))
+        return F.aggregate(bits, F.lit(0).cast("long"), lambda x, y: x.bitwiseOR(y))
+
+    return F.struct(*[word(i).alias(f"w{i}") for i in range(WORDS)])
+
+
 def _share_enough(x: str, y: str) -> Column:
-    """Whether two signatures share half of the hashes of the longer one.
+    """Whether two signatures share half of the bits of the fuller one.
 
     Those of similar lines share more than half on average, and nearly all share at least half.
     """
-    return F.size(F.array_intersect(x, y)) >= F.greatest(F.floor(F.greatest(F.size(x), F.size(y)) / 2), F.lit(1))
+    words = [(F.col(f"{x}.w{i}"), F.col(f"{y}.w{i}")) for i in range(WORDS)]
+    shared = sum((F.bit_count(a.bitwiseAND(b)) for a, b in words), F.lit(0))
+    fuller = F.greatest(sum((F.bit_count(a) for a, _ in words), F.lit(0)), sum((F.bit_count(b) for _, b in words), F.lit(0)))
+    return shared >= F.greatest(F.floor(fuller / 2), F.lit(1))
 
 
-def _parted(rows: DataFrame) -> DataFrame:
-    """Deal the rows of crowded buckets into one part for each other hash, which loses no candidate.
+def _cells(rows: DataFrame) -> DataFrame:
+    """Where lines of a bucket meet: in one cell, or in one for each other hash that they share if it is crowded.
 
-    Signatures of up to three hashes need to share only one, so they also meet in a part of their own.
+    Signatures of up to three hashes need to share only one, so they also meet in a cell of their own.
     """
     own = F.array(F.lit(0).cast("long"))
     others = F.array_except("signature", F.array("band"))
     others = F.when(F.size("signature") < 4, F.concat(own, others)).otherwise(others)
-    return rows.withColumn("part", F.explode(F.when(F.col("n") < CROWDED, own).otherwise(others)))
+    part = F.explode(F.when(F.col("n") < CROWDED, own).otherwise(others)).alias("part")
+    return rows.select("band", part, "id", "component", "bits").select(F.xxhash64("band", "part").alias("cell"), "id", "component", "bits")
 
 
 def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``(a, b)`` that connect all similar lines among the candidates.
 
-    ``known`` has one row per distinct line, with its ``id`` (long) and
-    ``signature``; ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is
+    ``known`` has one row per distinct line, with its ``id`` (long), ``signature``
+    and the ``bits`` of that; ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is
     first compared with the smallest and the largest one of its buckets, which connects
     large groups by few links.  Then all other candidates are compared that are not
     connected yet, in buckets that hold lines of several groups.
@@ -129,7 +146,7 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
     banded = known.select("id", F.explode(F.slice("signature", 1, BANDS)).alias("band"))
     buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
     met = stored(banded.join(buckets, "band"), "line-buckets")
-    signatures = known.select("id", "signature")
+    bits = known.select("id", "bits")
 
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
@@ -141,8 +158,8 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
 
     ends = met.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
     ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    ends = ends.join(signatures.select(F.col("id").alias("a"), F.col("signature").alias("x")), "a").join(
-        signatures.select(F.col("id").alias("b"), F.col("signature").alias("y")), "b"
+    ends = ends.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("x")), "a").join(
+        bits.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b"
     )
     links = compared(ends.where(_share_enough("x", "y")).select("a", "b"))
 
@@ -151,11 +168,12 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
     inner = met.where("n > 3").select("band", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
     inner = stored(inner, "line-buckets")
     several = inner.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    inner = stored(_parted(inner.join(several.select("band"), "band").join(signatures, "id")), "line-buckets")
-    x = inner.select("band", "part", F.col("id").alias("a"), F.col("signature").alias("x"), F.col("component").alias("of_a"))
-    y = inner.select("band", "part", F.col("id").alias("b"), F.col("signature").alias("y"), F.col("component").alias("of_b"))
-    apart = x.join(y, ["band", "part"]).where((F.col("a") < F.col("b")) & (F.col("of_a") != F.col("of_b")))
-    return links.union(compared(apart.where(_share_enough("x", "y")).select("a", "b").distinct()))
+    cells = _cells(inner.join(several.select("band"), "band").join(known.select("id", "signature", "bits"), "id"))
+    # Both sides are one table by name only, so that Spark shuffles it once.
+    apart = cells.alias("x").join(cells.alias("y"), F.col("x.cell") == F.col("y.cell")).where(
+        (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _share_enough("x.bits", "y.bits")
+    )
+    return links.union(compared(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()))
 
 
 def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -170,7 +188,8 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     """
     lines = _lines(docs, id_column, text).withColumn("id", F.xxhash64("line"))
     signed = lines.select("id", "owner", signature(F.col("line")).alias("signature"))
-    known = stored(signed.groupBy("id", "signature").agg(F.min("owner").alias("owner"), F.count("*").alias("n")), "lines")
+    known = signed.groupBy("id", "signature").agg(F.min("owner").alias("owner"), F.count("*").alias("n"))
+    known = stored(known.withColumn("bits", _bits(F.col("signature"))), "lines")
     groups = connected_components(similar_lines(known, lines.select("id", "line")))
     grouped = known.join(groups, known.id == groups.node, "left").select(
         "id", F.coalesce("component", "id").alias("component"), "owner", "n"
