@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 from basketry.functions.thresholds import relative_support, relative_support_col
 from basketry.jobs.pair_baskets import MIN_SUPPORT, SUPPORT_DIVISOR
 from basketry.operators.baskets import count_baskets, invert_pairs
+from basketry.operators.components import connected_components
 from basketry.operators.pair_lines import pairs_from_lines
 from basketry.operators.reviews import unusable_reviews
 from basketry.plans import pipelines as PL
 from basketry.plans import vertical
+from basketry.plans.companions import companions
 from basketry.plans.mining import frequent_itemsets as mine_frequent
 from basketry.plans.mining import mine
 from basketry.plans.reports import mined_report, write_report
@@ -27,6 +29,9 @@ from basketry.sources.records import read_records
 
 # The state whose businesses the extraction jobs keep.
 STATE = "NV"
+# Reviewers are linked if they review this many businesses within a week of each other.
+WEEK = 7 * 24 * 3600 * 1_000_000
+SHARED_PLACES = 3
 
 
 def businesses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,3 +217,19 @@ def reconcile_pair_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sum("review_rows").alias("review_rows"), F.sum("file_lines").alias("file_lines")
     )
     return counts.where("review_rows <> file_lines")
+
+
+def coordinated_reviewer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of users who reviewed three or more of the same businesses within a week of each other.
+
+    A group holds everyone who can be reached over such links; ``links`` counts a user's own ones.
+    """
+    usable = reviews(spark, data_dir).where("user_id IS NOT NULL AND business_id IS NOT NULL")
+    visits = usable.select(F.col("user_id").alias("member"), F.col("business_id").alias("item"), F.unix_micros("date").alias("at"))
+    linked = stored(companions(visits, WEEK, SHARED_PLACES), run_dir(spark, "linked_reviewers"))
+    groups = stored(connected_components(linked), run_dir(spark, "reviewer_groups"))
+    sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
+    links = linked.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
+    return groups.join(sizes, "component").join(links, "node").select(
+        F.col("node").alias("user_id"), F.col("component").alias("group_id"), "group_size", "links"
+    )
