@@ -147,3 +147,15 @@ def test_level_counts_per_gate(spark):
     counts = {(r["gate"], r["k"]): r["candidates"] for r in M.level_counts(M.candidates_by_gate(pairs, 3, chunks=2)).collect()}
     assert sum(v for (g, _), v in counts.items() if g == "none") == 23
     assert sum(v for (g, _), v in counts.items() if g == "all_but_one") == 20
+
+
+def test_itemsets_are_made_in_tasks_of_bounded_size(spark, monkeypatch):
+    # 60 baskets of 20 items hold 190 pairs each.
+    pairs = spark.createDataFrame([(f"b{b}", f"i{(b * 7 + i) % 90:02}") for b in range(60) for i in range(20)], "basket_id string, item string")
+    whole = {tuple(r) for r in M.frequent_itemsets(pairs, 8, max_size=3).select("k", F.array_join("itemset", ","), "support").collect()}
+    monkeypatch.setattr(M, "TASK_SETS", 190)
+    miner = M.LevelMiner(pairs, support=8, max_size=3)
+    found = {tuple(r) for r in miner.run().select("k", F.array_join("itemset", ","), "support").collect()}
+    assert found == whole and max(k for k, _, _ in found) == 3
+    largest = miner._extensions(2).groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest <= 4 * 190
