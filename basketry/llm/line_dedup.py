@@ -5,9 +5,10 @@
    shingles.  Where words have spaces between them, only shingles that begin at a
    word are hashed, which keeps the choice a matter of content and costs a
    sixth of hashing all of them.
-3. Lines that share one of their first hashes meet in a bucket, and those that
-   share half of all are candidates.  Crowded buckets are parted by that other
-   hash, which loses no candidate.
+3. Lines that share half of their hashes are candidates.  Such lines share one of
+   their rarest hashes, so only these name buckets in which lines meet: common
+   phrases bring nobody together, and no candidate is lost.  Crowded buckets are
+   parted by a second hash.
 4. For a candidate pair the exact Jaccard similarity of all character
    shingles decides, unless both lines are connected already.
 5. Linked lines form components, and each component keeps one line: the first
@@ -24,8 +25,8 @@ from basketry.llm.frames import bound, stored
 
 #: Characters of a shingle that is compared, and the most of one that is hashed inside a long word.
 SHINGLE, SAMPLE = 5, 12
-#: Hashes of a signature, and how many of them, the smallest ones, name a bucket each.
-HASHES, BANDS = 8, 4
+#: Hashes of a signature.
+HASHES = 8
 #: Words of 64 bits that stand for a signature.
 WORDS = 4
 SIMILARITY = 0.8
@@ -100,36 +101,54 @@ def _may_hold(rows: DataFrame, ids: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(words), word == F.col("_word")).where(F.getbit("_bits", bit) == 1).drop("_word", "_bits")
 
 
-def _bits(hashes: Column) -> Column:
-    """A signature as a bit for each hash in ``WORDS`` long numbers, which is all that tables of candidates carry."""
+def _needed() -> Column:
+    """How many hashes a line shares with a candidate at least: half of its ``size`` hashes."""
+    return F.greatest(F.floor(F.col("size") / 2), F.lit(1)).cast("int")
+
+
+def _bits(hashes: Column, needed: Column) -> Column:
+    """A bit for each hash in ``WORDS`` long numbers, and how many of the bits a candidate shares at least."""
 
     def word(i: int) -> Column:
         own = F.filter(hashes, lambda h: F.shiftright(h, 6).bitwiseAND(WORDS - 1) == i)
         bits = F.transform(own, lambda h: F.call_function("shiftleft", F.lit(1).cast("long"), h.bitwiseAND(63).cast("int")))
         return F.aggregate(bits, F.lit(0).cast("long"), lambda x, y: x.bitwiseOR(y))
 
-    return F.struct(*[word(i).alias(f"w{i}") for i in range(WORDS)])
+    def counted(words: Column) -> Column:
+        # Hashes with one bit in common may both be shared.
+        doubled = F.size(hashes) - sum((F.bit_count(words[f"w{i}"]) for i in range(WORDS)), F.lit(0))
+        return F.struct((needed - doubled).alias("needed"), *[words[f"w{i}"].alias(f"w{i}") for i in range(WORDS)])
+
+    return bound(F.struct(*[word(i).alias(f"w{i}") for i in range(WORDS)]), counted)
 
 
 def _share_enough(x: str, y: str) -> Column:
-    """Whether two signatures share half of the bits of the fuller one.
+    """Whether two lines may share half of the hashes of the one that has more."""
+    shared = sum((F.bit_count(F.col(f"{x}.w{i}").bitwiseAND(F.col(f"{y}.w{i}"))) for i in range(WORDS)), F.lit(0))
+    return shared >= F.greatest(f"{x}.needed", f"{y}.needed")
 
-    Those of similar lines share more than half on average, and nearly all share at least half.
+
+def _rarest_first(known: DataFrame) -> DataFrame:
+    """``(id, needed, hashes, bits)`` of the lines that may have candidates.
+
+    ``hashes`` are those that other lines have too, the rarest first.  Two lines that
+    share ``needed`` of them share one even without the last ``needed - 1`` of each.
     """
-    words = [(F.col(f"{x}.w{i}"), F.col(f"{y}.w{i}")) for i in range(WORDS)]
-    shared = sum((F.bit_count(a.bitwiseAND(b)) for a, b in words), F.lit(0))
-    fuller = F.greatest(sum((F.bit_count(a) for a, _ in words), F.lit(0)), sum((F.bit_count(b) for _, b in words), F.lit(0)))
-    return shared >= F.greatest(F.floor(fuller / 2), F.lit(1))
+    each = known.select("id", F.size("signature").alias("size"), F.explode("signature").alias("hash"))
+    shared = stored(each.groupBy("hash").agg(F.count("*").alias("lines")).where("lines > 1"), "line-hashes")
+    ordered = each.join(shared, "hash").groupBy("id", "size").agg(F.sort_array(F.collect_list(F.struct("lines", "hash"))).alias("hashes"))
+    found = ordered.select("id", _needed().alias("needed"), F.col("hashes.hash").alias("hashes")).where(F.size("hashes") >= F.col("needed"))
+    return found.withColumn("bits", _bits(F.col("hashes"), F.col("needed")))
 
 
 def _cells(rows: DataFrame) -> DataFrame:
     """Where lines of a bucket meet: in one cell, or in one for each other hash that they share if it is crowded.
 
-    Signatures of up to three hashes need to share only one, so they also meet in a cell of their own.
+    Lines that need to share only one hash also meet in a cell of their own.
     """
     own = F.array(F.lit(0).cast("long"))
-    others = F.array_except("signature", F.array("band"))
-    others = F.when(F.size("signature") < 4, F.concat(own, others)).otherwise(others)
+    others = F.array_except(F.slice("hashes", 1, F.size("hashes") - F.col("needed") + 2), F.array("band"))
+    others = F.when(F.col("needed") < 2, F.concat(own, others)).otherwise(others)
     part = F.explode(F.when(F.col("n") < CROWDED, own).otherwise(others)).alias("part")
     return rows.select("band", part, "id", "component", "bits").select(F.xxhash64("band", "part").alias("cell"), "id", "component", "bits")
 
@@ -137,16 +156,17 @@ def _cells(rows: DataFrame) -> DataFrame:
 def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """Links ``(a, b)`` that connect all similar lines among the candidates.
 
-    ``known`` has one row per distinct line, with its ``id`` (long), ``signature``
-    and the ``bits`` of that; ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is
+    ``known`` has one row per distinct line, with its ``id`` (long) and
+    ``signature``; ``lines`` has ``id`` and ``line`` of every occurrence.  Each line is
     first compared with the smallest and the largest one of its buckets, which connects
     large groups by few links.  Then all other candidates are compared that are not
     connected yet, in buckets that hold lines of several groups.
     """
-    banded = known.select("id", F.explode(F.slice("signature", 1, BANDS)).alias("band"))
-    buckets = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last"), F.count("*").alias("n")).where("n > 1")
-    met = stored(banded.join(buckets, "band"), "line-buckets")
-    bits = known.select("id", "bits")
+    ranked = stored(_rarest_first(known), "line-hashes")
+    banded = ranked.select("id", "bits", F.explode(F.slice("hashes", 1, F.size("hashes") - F.col("needed") + 1)).alias("band"))
+    line = F.struct("id", "bits")
+    buckets = banded.groupBy("band").agg(F.min(line).alias("first"), F.max(line).alias("last"), F.count("*").alias("n")).where("n > 1")
+    buckets = stored(buckets, "line-buckets")
 
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
@@ -156,19 +176,16 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
         x, y = texts.select(F.col("id").alias("a"), F.col("line").alias("x")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
         return stored(pairs.join(x, "a").join(y, "b").where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b"), "line-links")
 
-    ends = met.select(F.col("id").alias("a"), F.explode(F.array("first", "last")).alias("b")).where("a <> b")
-    ends = ends.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    ends = ends.join(bits.select(F.col("id").alias("a"), F.col("bits").alias("x")), "a").join(
-        bits.select(F.col("id").alias("b"), F.col("bits").alias("y")), "b"
-    )
-    links = compared(ends.where(_share_enough("x", "y")).select("a", "b"))
+    ends = banded.join(buckets, "band").select("id", "bits", F.explode(F.array("first", "last")).alias("end"))
+    ends = ends.where((F.col("id") != F.col("end.id")) & _share_enough("bits", "end.bits"))
+    links = compared(ends.select(F.least("id", "end.id").alias("a"), F.greatest("id", "end.id").alias("b")).distinct())
 
     # The ends of a bucket of three have met everyone.
     groups = connected_components(links).withColumnRenamed("node", "id")
-    inner = met.where("n > 3").select("band", "id", "n").join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    inner = stored(inner, "line-buckets")
+    inner = banded.select("band", "id").join(buckets.where("n > 3").select("band", "n"), "band")
+    inner = stored(inner.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "line-buckets")
     several = inner.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    cells = _cells(inner.join(several.select("band"), "band").join(known.select("id", "signature", "bits"), "id"))
+    cells = _cells(inner.join(several.select("band"), "band").join(ranked, "id"))
     # Both sides are one table by name only, so that Spark shuffles it once.
     apart = cells.alias("x").join(cells.alias("y"), F.col("x.cell") == F.col("y.cell")).where(
         (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _share_enough("x.bits", "y.bits")
@@ -189,7 +206,7 @@ def drop_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text: str =
     lines = _lines(docs, id_column, text).withColumn("id", F.xxhash64("line"))
     signed = lines.select("id", "owner", signature(F.col("line")).alias("signature"))
     known = signed.groupBy("id", "signature").agg(F.min("owner").alias("owner"), F.count("*").alias("n"))
-    known = stored(known.withColumn("bits", _bits(F.col("signature"))), "lines")
+    known = stored(known, "lines")
     groups = connected_components(similar_lines(known, lines.select("id", "line")))
     grouped = known.join(groups, known.id == groups.node, "left").select(
         "id", F.coalesce("component", "id").alias("component"), "owner", "n"

@@ -1,6 +1,7 @@
 """Each operator on small rows with nulls, empty and long texts, repeats and clashing columns, and against plain versions."""
 
 import os
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -155,6 +156,19 @@ def test_short_lines_and_lines_without_spaces_are_compared(spark):
     assert {r.doc_id: r.text for r in kept} == {1: rows[0][1], 2: "", 3: rows[2][1]}
 
 
+def test_common_phrases_bring_no_lines_together(spark):
+    # Made-up lines of three common phrases and rare words of their own, and a near copy of every tenth.
+    phrases = " ".join(xxhash.xxh32_hexdigest(f"common {k}") for k in range(9))
+    texts = [f"{phrases} " + " ".join(xxhash.xxh32_hexdigest(f"{i} {k}") for k in range(24)) for i in range(200)]
+    rows = [*enumerate(texts), *((1000 + i, f"{texts[i]} now") for i in range(0, 200, 10))]
+    lines = spark.createDataFrame(rows, "id long, line string")
+    ranked = line_dedup._rarest_first(lines.select("id", line_dedup.signature(F.col("line")).alias("signature"))).collect()
+    met = Counter(h for r in ranked for h in r.hashes[: len(r.hashes) - r.needed + 1])
+    assert max(met.values()) <= 2
+    kept = line_dedup.drop_repeated_lines(lines, "id", "line").collect()
+    assert sorted(r.id for r in kept if not r.line) == [1000 + i for i in range(0, 200, 10)]
+
+
 def test_simhash_groups_against_all_pairs(spark, docs):
     assert simhash.simhash(b"A b") == np.array([xxhash.xxh64_intdigest(b"a b", 42)], "<u8").view("<i8")[0]
     random = np.random.default_rng(1)
