@@ -20,6 +20,7 @@ from pyspark.sql.window import Window
 
 from basketry.operators.baskets import distinct_pairs
 from basketry.operators.meetings import PART_ROWS, basket_meetings
+from basketry.operators.numbers import numbered
 from basketry.session import run_dir, stored
 
 
@@ -32,12 +33,16 @@ def _ranked(partners: DataFrame, best: int) -> DataFrame:
     return partners.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= best)
 
 
-def _sized_pairs(pairs: DataFrame, folder: str) -> DataFrame:
-    """Distinct pairs with ``size``, the item's number of baskets, and ``held``, the basket's number of items."""
+def _sized_pairs(pairs: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Distinct pairs with ``size``, the item's number of baskets, and ``held``, the basket's number of items.
+
+    Items are numbers in the order of their names, which the second table holds.
+    """
     pairs = stored(distinct_pairs(pairs), f"{folder}/pairs")
-    sizes = stored(pairs.groupBy("item").agg(F.count("*").alias("size")), f"{folder}/sizes")
+    sizes = numbered(pairs.groupBy("item").agg(F.count("*").alias("size")), "item", f"{folder}/sizes")
     held = stored(pairs.groupBy("basket_id").agg(F.count("*").alias("held")).where("held > 1"), f"{folder}/baskets")
-    return stored(pairs.join(held, "basket_id").join(sizes, "item"), f"{folder}/sized")
+    rows = pairs.join(held, "basket_id").join(sizes, "item").select("basket_id", F.col("number").alias("item"), "size", "held")
+    return stored(rows, f"{folder}/sized"), sizes.select("number", "item")
 
 
 def similar_items(pairs: DataFrame, best: int = 10, part_rows: int = PART_ROWS) -> DataFrame:
@@ -48,7 +53,7 @@ def similar_items(pairs: DataFrame, best: int = 10, part_rows: int = PART_ROWS)
     no row.
     """
     folder = run_dir(pairs.sparkSession, "similar_items")
-    rows = _sized_pairs(pairs, folder)
+    rows, names = _sized_pairs(pairs, folder)
 
     rarest = Window.partitionBy("basket_id").orderBy("size", "item")
     few = rows.withColumn("_place", F.row_number().over(rarest)).where(F.col("_place") <= best + 1)
@@ -69,17 +74,20 @@ def similar_items(pairs: DataFrame, best: int = 10, part_rows: int = PART_ROWS)
         basket_meetings(shared, part_rows).where(F.col("a.item") < F.col("b.item"))
         .where(highest >= F.least("a.least", "b.least"))
         .groupBy(F.col("a.item").alias("one"), F.col("b.item").alias("two"))
-        .agg(F.count("*").alias("common"), F.min(F.struct("a.size", "a.least")).alias("a"), F.min(F.struct("b.size", "b.least")).alias("b"))
+        .agg(F.count("*").alias("common"), *[F.min(f"{side}.{c}").alias(f"{side}_{c}") for side in "ab" for c in ("size", "least")])
         .where("common > 1")
-        .withColumn("similarity", _similarity(F.col("common"), F.col("a.size"), F.col("b.size")))
+        .withColumn("similarity", _similarity(F.col("common"), F.col("a_size"), F.col("b_size")))
     )
     sides = F.explode(F.array(
-        F.struct(F.col("one").alias("item"), F.col("two").alias("similar"), F.col("a.least").alias("least")),
-        F.struct(F.col("two").alias("item"), F.col("one").alias("similar"), F.col("b.least").alias("least")),
+        F.struct(F.col("one").alias("item"), F.col("two").alias("similar"), F.col("a_least").alias("least")),
+        F.struct(F.col("two").alias("item"), F.col("one").alias("similar"), F.col("b_least").alias("least")),
     ))
     often = counted.select("common", "similarity", sides.alias("side")).where("similarity >= side.least")
     often = often.select("side.item", "side.similar", "common", "similarity")
     found = near.select(*often.columns).union(often)
     # A partner can be found twice, first with some of its common baskets only.
     whole = found.groupBy("item", "similar").agg(F.max("common").alias("common"), F.max("similarity").alias("similarity"))
-    return _ranked(whole, best).select("item", "rank", "similar", "common", "similarity")
+    ranked = _ranked(whole, best).withColumnsRenamed({"item": "_item", "similar": "_similar"})
+    named = ranked.join(names.withColumnRenamed("number", "_item"), "_item")
+    named = named.join(names.select(F.col("number").alias("_similar"), F.col("item").alias("similar")), "_similar")
+    return named.select("item", "rank", "similar", "common", "similarity")

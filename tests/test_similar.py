@@ -5,6 +5,8 @@ from itertools import combinations
 
 import pytest
 
+from basketry.operators.meetings import basket_meetings
+from basketry.plans import similar
 from basketry.plans.similar import similar_items
 
 
@@ -37,3 +39,13 @@ def test_against_all_pairs(spark, seed):
 def test_without_common_baskets(spark):
     frame = spark.createDataFrame([("a", "x"), ("a", "x"), ("b", "y")], "basket_id string, item string")
     assert similar_items(frame).count() == 0 and similar_items(frame.limit(0)).count() == 0
+
+
+def test_pairs_are_counted_by_numbers(spark, monkeypatch):
+    met = []
+    monkeypatch.setattr(similar, "basket_meetings", lambda rows, *rest: met.append(dict(rows.dtypes)["item"]) or basket_meetings(rows, *rest))
+    frame = spark.createDataFrame([(u, i) for u in "uvw" for i in ("b", "Z", "é")], "basket_id string, item string")
+    assert {(r["item"], r["rank"], r["similar"]) for r in similar_items(frame).collect()} == {
+        ("Z", 1, "b"), ("Z", 2, "é"), ("b", 1, "Z"), ("b", 2, "é"), ("é", 1, "Z"), ("é", 2, "b")
+    }
+    assert met == ["bigint"]
