@@ -15,6 +15,7 @@ from basketry.jobs.pair_baskets import MIN_SUPPORT, SUPPORT_DIVISOR
 from basketry.operators.baskets import count_baskets, invert_pairs
 from basketry.operators.components import connected_components
 from basketry.operators.pair_lines import pairs_from_lines
+from basketry.operators.numbers import numbered
 from basketry.operators.reviews import unusable_reviews
 from basketry.plans import pipelines as PL
 from basketry.plans import vertical
@@ -225,11 +226,15 @@ def coordinated_reviewer_groups(spark: SparkSession, data_dir: str) -> DataFrame
     A group holds everyone who can be reached over such links; ``links`` counts a user's own ones.
     """
     usable = reviews(spark, data_dir).where("user_id IS NOT NULL AND business_id IS NOT NULL")
-    visits = usable.select(F.col("user_id").alias("member"), F.col("business_id").alias("item"), F.unix_micros("date").alias("at"))
-    linked = stored(companions(visits, WEEK, SHARED_PLACES), run_dir(spark, "linked_reviewers"))
+    visits = usable.select("user_id", "business_id", F.unix_micros("date").alias("at"))
+    # Numbers in the order of the ids are much shorter where every two users of a business meet.
+    users = numbered(visits.select("user_id").distinct(), "user_id", run_dir(spark, "user_numbers"))
+    places = numbered(visits.select("business_id").distinct(), "business_id", run_dir(spark, "business_numbers"))
+    visits = visits.join(users.withColumnRenamed("number", "member"), "user_id").join(places.withColumnRenamed("number", "item"), "business_id")
+    linked = stored(companions(visits.select("member", "item", "at"), WEEK, SHARED_PLACES), run_dir(spark, "linked_reviewers"))
     groups = stored(connected_components(linked), run_dir(spark, "reviewer_groups"))
     sizes = groups.groupBy("component").agg(F.count("*").alias("group_size"))
     links = linked.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("links"))
-    return groups.join(sizes, "component").join(links, "node").select(
-        F.col("node").alias("user_id"), F.col("component").alias("group_id"), "group_size", "links"
-    )
+    first = users.select(F.col("number").alias("component"), F.col("user_id").alias("group_id"))
+    found = groups.join(sizes, "component").join(links, "node").join(first, "component")
+    return found.join(users.withColumnRenamed("number", "node"), "node").select("user_id", "group_id", "group_size", "links")
