@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry.operators.baskets import distinct_pairs
 from basketry.operators.itemsets import leave_one_out
 from basketry.operators.meetings import PART_ROWS, basket_meetings
+from basketry.operators.numbers import numbered
 from basketry.session import run_dir, stored
 
 
@@ -54,8 +55,8 @@ def _with_held(pairs: DataFrame, folder: str) -> DataFrame:
 
 def _pair_supports(rows: DataFrame, part_rows: int) -> DataFrame:
     met = basket_meetings(rows, part_rows).where(F.col("a.item") < F.col("b.item"))
-    counts = met.groupBy(F.array("a.item", "b.item").alias("itemset")).agg(F.count("*").alias("support"))
-    return counts.where("support > 1")
+    counts = met.groupBy(F.col("a.item").alias("one"), F.col("b.item").alias("two")).agg(F.count("*").alias("support"))
+    return counts.where("support > 1").select(F.array("one", "two").alias("itemset"), "support")
 
 
 def best_itemsets(pairs: DataFrame, best: int, part_rows: int = PART_ROWS) -> DataFrame:
@@ -64,10 +65,12 @@ def best_itemsets(pairs: DataFrame, best: int, part_rows: int = PART_ROWS) -> Da
     Only sets in at least two baskets count, and equal supports go by ``itemset``.
     A set never comes before the same set without its last item, so each level
     only extends those sets of the level before that are among the best so far.
+    Items are counted by numbers in their order, which are shorter than names.
     """
     folder = run_dir(pairs.sparkSession, "best_itemsets")
     kept = _frequent_enough(stored(distinct_pairs(pairs), f"{folder}/pairs"), best, folder)
-    rows = _with_held(kept, f"{folder}/kept")
+    names = numbered(kept.select("item").distinct(), "item", f"{folder}/names")
+    rows = _with_held(kept.join(names, "item").select("basket_id", F.col("number").alias("item")), f"{folder}/kept")
     found = stored(_best(_pair_supports(rows, part_rows), best), f"{folder}/k=2")
     items = stored(rows.select("basket_id", "item"), f"{folder}/rows")
     holders = items.select("basket_id", F.array("item").alias("itemset"))
@@ -80,6 +83,8 @@ def best_itemsets(pairs: DataFrame, best: int, part_rows: int = PART_ROWS) -> Da
         counts = extended.groupBy(F.array_append("itemset", F.col("item")).alias("itemset")).agg(F.count("*").alias("support"))
         k += 1
         found = stored(_best(found.union(counts.where("support > 1")), best), f"{folder}/k={k}")
+    parts = found.select("itemset", "support", F.explode("itemset").alias("number")).join(names, "number")
+    found = parts.groupBy("itemset", "support").agg(F.array_sort(F.collect_list("item")).alias("names")).select(F.col("names").alias("itemset"), "support")
     ordered = found.agg(F.array_sort(F.collect_list(F.struct((-F.col("support")).alias("order"), "itemset"))).alias("sets"))
     return ordered.select(F.posexplode("sets").alias("place", "found")).select(
         (F.col("place") + 1).alias("rank"), F.size("found.itemset").alias("k"), "found.itemset", (-F.col("found.order")).alias("support")

@@ -2,6 +2,8 @@
 
 import pytest
 
+from basketry.operators.meetings import basket_meetings
+from basketry.plans import condensed
 from basketry.plans.condensed import best_itemsets, closed_itemsets
 from basketry.plans.mining import frequent_itemsets
 from tests.model import baskets_from_pairs, candidates
@@ -29,3 +31,12 @@ def test_best_sets(spark, best):
     rows = best_itemsets(frame, best, part_rows=3).collect()
     assert [(r.rank, r.k, tuple(r.itemset), r.support) for r in rows] == [(i, len(x), x, -n) for i, (n, x) in enumerate(ordered, 1)]
     assert best_itemsets(frame.limit(0), best).count() == 0
+
+
+def test_pairs_are_counted_by_numbers(spark, monkeypatch):
+    met = []
+    monkeypatch.setattr(condensed, "basket_meetings", lambda rows, *rest: met.append(dict(rows.dtypes)["item"]) or basket_meetings(rows, *rest))
+    frame = spark.createDataFrame([(u, i) for u in "uvw" for i in ("b", "Z", "é")], "basket_id string, item string")
+    assert [r["itemset"] for r in best_itemsets(frame, 4).collect()] == [["Z", "b"], ["Z", "b", "é"], ["Z", "é"], ["b", "é"]]
+    # Only the pairs of the most frequent items, which set the least support, still have names.
+    assert met == ["string", "bigint"]
