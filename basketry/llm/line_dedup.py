@@ -10,7 +10,9 @@
    phrases bring nobody together, and no candidate is lost.  Crowded buckets are
    parted by a second hash.
 4. For a candidate pair the exact Jaccard similarity of all character
-   shingles decides, unless both lines are connected already.
+   shingles decides, unless both lines are connected already.  Where many lines
+   resemble each other, short marks of their shingles first rule out most pairs that
+   cannot be similar, without a look at the texts.
 5. Linked lines form components, and each component keeps one line: the first
    in the document with the smallest id.
 """
@@ -29,6 +31,8 @@ SHINGLE, SAMPLE = 5, 12
 HASHES = 8
 #: Words of 64 bits that stand for a signature.
 WORDS = 4
+#: Words of 64 bits in the mark of a line's shingles.
+MARK_WORDS = 8
 SIMILARITY = 0.8
 #: Characters of a word from which shingles begin at each of its characters.
 RUN = 17
@@ -128,6 +132,26 @@ def _share_enough(x: str, y: str) -> Column:
     return shared >= F.greatest(f"{x}.needed", f"{y}.needed")
 
 
+def _marks(texts: DataFrame) -> DataFrame:
+    """``(id, mark)``: how many shingles a line has, and for each bit whether an odd number of them fall on it.
+
+    Shingles that two lines share cancel out, so their marks never differ in more bits than
+    there are shingles in only one of them.
+    """
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.col("hash").bitwiseAND(63).cast("int"))
+    own = F.shiftright("hash", 6).bitwiseAND(MARK_WORDS - 1)
+    words = [F.coalesce(F.bit_xor(F.when(own == i, bit)), F.lit(0).cast("long")).alias(f"m{i}") for i in range(MARK_WORDS)]
+    found = texts.select("id", F.explode(shingles(F.col("line"))).alias("hash")).groupBy("id").agg(F.count("*").alias("size"), *words)
+    return found.select("id", F.struct("size", *[f"m{i}" for i in range(MARK_WORDS)]).alias("mark"))
+
+
+def _may_be_similar(x: str, y: str, similarity: float) -> Column:
+    """Whether the marks of two lines allow the similarity; true for all pairs that reach it."""
+    apart = sum((F.bit_count(F.col(f"{x}.m{i}").bitwiseXOR(F.col(f"{y}.m{i}"))) for i in range(MARK_WORDS)), F.lit(0))
+    most = (F.col(f"{x}.size") + F.col(f"{y}.size")) * ((1 - similarity) / (1 + similarity))
+    return apart <= most + 1e-6
+
+
 def _rarest_first(known: DataFrame) -> DataFrame:
     """``(id, needed, hashes, bits)`` of the lines that may have candidates.
 
@@ -150,7 +174,8 @@ def _cells(rows: DataFrame) -> DataFrame:
     others = F.array_except(F.slice("hashes", 1, F.size("hashes") - F.col("needed") + 2), F.array("band"))
     others = F.when(F.col("needed") < 2, F.concat(own, others)).otherwise(others)
     part = F.explode(F.when(F.col("n") < CROWDED, own).otherwise(others)).alias("part")
-    return rows.select("band", part, "id", "component", "bits").select(F.xxhash64("band", "part").alias("cell"), "id", "component", "bits")
+    line = [c for c in rows.columns if c not in ("band", "n", "needed", "hashes")]
+    return rows.select("band", part, *line).select(F.xxhash64("band", "part").alias("cell"), *line)
 
 
 def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -168,11 +193,14 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
     buckets = banded.groupBy("band").agg(F.min(line).alias("first"), F.max(line).alias("last"), F.count("*").alias("n")).where("n > 1")
     buckets = stored(buckets, "line-buckets")
 
+    def texts_of(wanted: DataFrame) -> DataFrame:
+        # Not a semi-join: Spark would move it before the bit map, and shuffle all lines.
+        found = _may_hold(lines, wanted).join(wanted, "id").groupBy("id", "line").agg(F.count("*"))
+        return stored(found.select("id", "line"), "line-texts")
+
     def compared(pairs: DataFrame) -> DataFrame:
         pairs = stored(pairs, "line-pairs")
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        # Not a semi-join: Spark would move it before the bit map, and shuffle all lines.
-        texts = stored(_may_hold(lines, wanted).join(wanted, "id").groupBy("id", "line").agg(F.count("*")).select("id", "line"), "line-texts")
+        texts = texts_of(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct())
         x, y = texts.select(F.col("id").alias("a"), F.col("line").alias("x")), texts.select(F.col("id").alias("b"), F.col("line").alias("y"))
         return stored(pairs.join(x, "a").join(y, "b").where(jaccard(F.col("x"), F.col("y")) >= similarity).select("a", "b"), "line-links")
 
@@ -185,10 +213,15 @@ def similar_lines(known: DataFrame, lines: DataFrame, similarity: float = SIMILA
     inner = banded.select("band", "id").join(buckets.where("n > 3").select("band", "n"), "band")
     inner = stored(inner.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id")), "line-buckets")
     several = inner.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("most")).where("least < most")
-    cells = _cells(inner.join(several.select("band"), "band").join(ranked, "id"))
+    inner = inner.join(several.select("band"), "band")
+    candidates = (F.col("x.cell") == F.col("y.cell")) & (F.col("x.component") != F.col("y.component")) & _share_enough("x.bits", "y.bits")
     # Both sides are one table by name only, so that Spark shuffles it once.
-    apart = cells.alias("x").join(cells.alias("y"), F.col("x.cell") == F.col("y.cell")).where(
-        (F.col("x.id") < F.col("y.id")) & (F.col("x.component") != F.col("y.component")) & _share_enough("x.bits", "y.bits")
+    cells = _cells(inner.join(ranked, "id"))
+    met = stored(cells.alias("x").join(cells.alias("y"), candidates, "left_semi").select("id").distinct(), "line-ids")
+    marked = stored(_may_hold(ranked, met).join(_marks(texts_of(met)), "id"), "line-marks")
+    cells = _cells(_may_hold(inner, met).join(marked, "id"))
+    apart = cells.alias("x").join(cells.alias("y"), candidates).where(
+        (F.col("x.id") < F.col("y.id")) & _may_be_similar("x.mark", "y.mark", similarity)
     )
     return links.union(compared(apart.select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct()))
 

@@ -1,6 +1,7 @@
 """Each operator on small rows with nulls, empty and long texts, repeats and clashing columns, and against plain versions."""
 
 import os
+import sys
 from collections import Counter
 from itertools import combinations
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from basketry.llm import class_lm, contamination, fingerprints, language, line_dedup, packing, quality, sharding, simhash, token_files
 from basketry.llm.components import connected_components
-from basketry.llm.token_ids import TokenIds
+from basketry.llm.token_ids import REMEMBERED, TokenIds
 
 # Texts made up for these tests.
 FOX = "the quick brown fox jumps over the lazy dog near the old river bank today"
@@ -169,6 +170,35 @@ def test_common_phrases_bring_no_lines_together(spark):
     assert sorted(r.id for r in kept if not r.line) == [1000 + i for i in range(0, 200, 10)]
 
 
+def test_few_unlike_variants_of_a_line_are_compared(spark, monkeypatch):
+    # Made-up variants of one line, of which any two have about two thirds of their shingles in common, and a near copy of each.
+    random = np.random.default_rng(3)
+    texts = []
+    for i in range(60):
+        words = [xxhash.xxh32_hexdigest(f"word {k}") for k in range(40)]
+        for k in random.choice(40, 3, replace=False):
+            words[k] = xxhash.xxh32_hexdigest(f"{i} {k}")
+        texts += [" ".join(words), " ".join([*words, "now"])]
+    pairs = []
+    stored = line_dedup.stored
+    monkeypatch.setattr(line_dedup, "stored", lambda frame, name: pairs.append((name, out := stored(frame, name))) or out)
+    kept = line_dedup.drop_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    shingles = [{t[i : i + 5] for i in range(len(t) - 4)} for t in texts]
+    alike = [(a, b) for a, b in combinations(range(len(texts)), 2) if len(shingles[a] & shingles[b]) >= 0.8 * len(shingles[a] | shingles[b])]
+    group = {node: component for node, component in connected_components(spark.createDataFrame(alike, "a long, b long")).collect()}
+    assert sorted(r.doc_id for r in kept if r.text) == [i for i in range(len(texts)) if group.get(i, i) == i]
+    assert [frame.count() for name, frame in pairs if name == "line-pairs"][1] < 2 * len(texts)
+
+
+def test_remembered_words_take_bounded_memory():
+    encoder = TokenIds(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    # Made-up words.
+    encoder.encode([" ".join(xxhash.xxh32_hexdigest(f"{i}").translate({48 + d: 103 + d for d in range(10)}) for i in range(20_000))])
+    entries = [*encoder.words.items(), *encoder.pieces.items()]
+    size = sum(sys.getsizeof(x) for entry in entries for x in entry) + sys.getsizeof(encoder.words) + sys.getsizeof(encoder.pieces)
+    assert size / len(entries) * REMEMBERED < 250e6
+
+
 def test_simhash_groups_against_all_pairs(spark, docs):
     assert simhash.simhash(b"A b") == np.array([xxhash.xxh64_intdigest(b"a b", 42)], "<u8").view("<i8")[0]
     random = np.random.default_rng(1)
