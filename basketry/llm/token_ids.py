@@ -16,8 +16,8 @@ from itertools import chain
 
 import numpy as np
 
-#: Words and pieces remembered by one worker, about 400 MB; beyond that it starts anew.
-REMEMBERED = 2_400_000
+#: Words and pieces remembered by one worker, about 250 MB; beyond that it starts anew.
+REMEMBERED = 1_200_000
 
 _LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
 #: A space before white space: such texts are cut only before a space and a visible character.
